@@ -37,17 +37,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream progress and model bundles below
-    it. The setting must point at storage every executor can reach; it is
-    read from the session and never invented here.
+    it, so it must be storage every executor can reach. The setting is read
+    from the session. Only a local-mode session without the setting gets a
+    scratch folder of its own (there, the one machine is the whole cluster);
+    on a cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder) before running jobs "
-            "that store tables or models")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example HDFS or an object store) before running jobs that "
+                "store tables or models")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="demandlab-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
