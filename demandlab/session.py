@@ -68,3 +68,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` below the shared checkpoint folder and continue from the stored copy.
+
+    Used before a table is read many times (fitting passes, model training):
+    the lineage is cut, and a lost executor re-reads stored files instead of
+    recomputing the whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
