@@ -116,12 +116,23 @@ class Preprocessing:
         return F.transform(F.sequence(F.lit(0), F.lit(len(self.categories) - 1)),
                            lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
 
+    def feature_value(self, column: str) -> F.Column:
+        """One numeric feature after clipping, median filling and min-max scaling."""
+        x = F.col(column).cast("double")
+        if column in self.clip_bounds:
+            x = clip(x, *self.clip_bounds[column])
+        x = F.coalesce(x, F.lit(self.medians[column]))
+        lo, _, scale = self.ranges[column]
+        return (x - F.lit(lo)) / F.lit(scale)
+
     def apply(self, df: DataFrame, output: str = "features") -> DataFrame:
-        filled = self.fill(df)
-        scaled = [((F.col(c) - F.lit(self.ranges[c][0])) / F.lit(self.ranges[c][2]))
-                  for c in self.kept_features]
+        """Add the model matrix as an array column; the row's own columns are untouched."""
+        scaled = [self.feature_value(c) for c in self.kept_features]
         numeric = F.array(*scaled) if scaled else F.array().cast("array<double>")
-        return filled.withColumn(output, F.concat(numeric, self.one_hot(F.col(CATEGORICAL_FEATURE))))
+        category = F.col(CATEGORICAL_FEATURE)
+        if self.fill_value is not None:
+            category = F.coalesce(category, F.lit(self.fill_value))
+        return df.withColumn(output, F.concat(numeric, self.one_hot(category)))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)
