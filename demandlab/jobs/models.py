@@ -77,3 +77,27 @@ def forecast_line_range(spark: SparkSession, data_dir: str, output_dir: str | No
     fc.forecast_daily_totals(stored).write.mode("overwrite").parquet(f"{out}/daily_totals")
     fc.forecast_total(stored).write.mode("overwrite").parquet(f"{out}/request_totals")
     return stored
+
+
+def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search with chronological 3-fold CV; the rank-1 setting is refit and scored."""
+    b = bundle(spark, data_dir)
+    b.tuned()
+    return b.search()
+
+
+def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from demandlab.plans import tuning
+    return tuning.oob_score(bundle(spark, data_dir).tuned())
+
+
+def tuning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    from demandlab.plans import tuning
+    b = bundle(spark, data_dir)
+    before = b.metrics((training.FOREST,))
+    return tuning.tuning_comparison(before, b.tuned_metrics())
+
+
+def tuning_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from demandlab.plans import tuning
+    return tuning.tuning_verdicts(tuning_comparison(spark, data_dir))

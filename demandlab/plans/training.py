@@ -35,6 +35,8 @@ BOOSTING = "Gradient Boosting"
 EARLY_STOP = "Boosting Early Stop"
 MODEL_DIRS = {LINEAR: "linear", FOREST: "forest", BOOSTING: "boosting", EARLY_STOP: "early_stop"}
 SHIPPED_MODEL = LINEAR
+# Bumped whenever the stored bundle layout changes, so older bundles are not reused.
+BUNDLE_LAYOUT = 2
 ROW_COLUMNS = ("fecha", "linea", "municipio", "recibido_en", "split")
 PREDICTION_COLUMNS = ROW_COLUMNS + ("cantidad", "prediccion")
 
@@ -58,7 +60,8 @@ def bundle_root(spark: SparkSession, data_dir: str) -> str:
     path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "ridership"))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     status = fs.getFileStatus(path)
-    key = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+    key = (f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+           f"|layout{BUNDLE_LAYOUT}")
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/demandlab/bundles/{digest}"
 
@@ -82,6 +85,7 @@ class Bundle:
             state = fit_preprocessing(panel.where(F.col("split") == "train"))
             state.save(self.spark, f"{self.root}/preprocessing")
             (state.apply(panel).withColumn("label", F.col("cantidad").cast("double"))
+             .withColumn("row_id", F.monotonically_increasing_id())
              .write.mode("overwrite").parquet(path))
         return (self.spark.read.parquet(path)
                 .withColumn("v", array_to_vector("features")))
@@ -188,6 +192,38 @@ class Bundle:
         return meta.withColumn("model_name", F.coalesce("model_name", F.lit(SHIPPED_MODEL)))
 
 
+    # -- tuning ---------------------------------------------------------------------------
+    def search(self) -> DataFrame:
+        """Cross-validated random search over forest settings (stored once per bundle)."""
+        from demandlab.plans import tuning
+        path = f"{self.root}/search"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            train = self.prepared().where(F.col("split") == "train")
+            tuning.cross_validate(train, tuning.draw_settings()).write.mode(
+                "overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def tuned(self) -> DataFrame:
+        """Every prepared row scored by the refit rank-1 forest, with out-of-bag values."""
+        import json
+
+        from demandlab.plans import tuning
+        path = f"{self.root}/tuned"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            best = self.search().where(F.col("rank") == 1).first()["setting"]
+            prepared = self.prepared()
+            forest = tuning.BaggedForest(json.loads(best)).fit(
+                prepared.where(F.col("split") == "train"))
+            (forest.score(prepared).select("row_id", *ROW_COLUMNS, "cantidad", "label",
+                                           "prediccion", "oob")
+             .write.mode("overwrite").parquet(path))
+        return self.spark.read.parquet(path)
+
+    def tuned_metrics(self) -> DataFrame:
+        return (self.tuned().groupBy("split")
+                .agg(*regression_metric_columns(F.col("label"), F.col("prediccion"))))
+
+
 def open_bundle(spark: SparkSession, ridership: DataFrame, data_dir: str) -> Bundle:
     return Bundle(spark, ridership, bundle_root(spark, data_dir))
 
