@@ -96,3 +96,11 @@ def line_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.default_attributes(clean(spark, data_dir))
+
+
+def refresh_exploration_views(spark: SparkSession, data_dir: str,
+                              output_dir: str | None = None) -> DataFrame:
+    """Store the clean panel and every exploration table; one row per stored table."""
+    from demandlab.plans.exploration import refresh_views
+    from demandlab.session import work_dir
+    return refresh_views(spark, ridership(spark, data_dir), output_dir or work_dir(spark, "views"))

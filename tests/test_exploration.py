@@ -38,3 +38,30 @@ CASES = [
 def test_matches_duckdb(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_refresh_stores_every_view(spark, small_dir, tmp_path):
+    out = jobs.refresh_exploration_views(spark, small_dir, str(tmp_path / "views"))
+    got = {r.view: r.rows for r in out.collect()}
+    assert got["clean_panel"] == jobs.ingest_daily_counts(spark, small_dir).count()
+    assert got["top_lines"] == jobs.top_lines(spark, small_dir).count()
+    assert got["municipio_series"] == jobs.municipio_series(spark, small_dir).count()
+    assert len(got) == 19
+
+
+def test_ingest_writes_panel_and_reports_counts(spark, odd_dir, tmp_path):
+    import os
+
+    from demandlab.plans.ingest import ingest
+    from demandlab.sources.tables import read_table
+
+    # Deliveries as CSV files, the way they arrive, read back with the declared schema.
+    raw = read_table(spark, odd_dir, "ridership")
+    csv_dir = str(tmp_path / "csv")
+    raw.write.option("header", True).csv(csv_dir)
+    counts = ingest(spark, csv_dir, str(tmp_path / "panel"), fmt="csv")
+    assert counts["rows_read"] == raw.count()
+    assert counts["rows_kept"] + counts["rows_dropped"] == counts["rows_read"]
+    stored = spark.read.parquet(str(tmp_path / "panel"))
+    assert stored.count() == counts["rows_kept"] == jobs.ingest_daily_counts(spark, odd_dir).count()
+    assert os.path.isdir(str(tmp_path / "panel"))
