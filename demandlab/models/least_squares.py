@@ -26,24 +26,37 @@ from pyspark.sql import functions as F
 RCOND = 1e-12
 
 
-def _partial_sums(width: int, features: str, label: str):
+def _partial_sums(width: int, categories: int):
+    """Per-partition sums for a numeric block plus one categorical (one-hot) block.
+
+    The one-hot part of X'X is diagonal (row counts per category) and its
+    cross terms with the numeric block are per-category sums of the numeric
+    features, so the cost per row is O(q^2) for q numeric features, however
+    many categories there are.
+    """
+    q, k = width, categories
+
     def reduce_partition(batches):
-        n = 0
-        sx = np.zeros(width)
-        sy = 0.0
-        xtx = np.zeros((width, width))
-        xty = np.zeros(width)
+        n, sy = 0, 0.0
+        sx, xty, xtx = np.zeros(q), np.zeros(q), np.zeros((q, q))
+        cnt, cy, cx = np.zeros(k), np.zeros(k), np.zeros((k, q))
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack(pdf[features].to_numpy()).astype(float) if width else np.zeros((len(pdf), 0))
-            y = pdf[label].to_numpy(dtype=float)
+            x = np.vstack(pdf["xnum"].to_numpy()).astype(float) if q else np.zeros((len(pdf), 0))
+            y = pdf["label"].to_numpy(dtype=float)
+            c = pdf["cat_idx"].to_numpy(dtype=np.int64)
             n += len(y)
-            sx += x.sum(axis=0)
             sy += y.sum()
+            sx += x.sum(axis=0)
             xtx += x.T @ x
             xty += x.T @ y
-        stats = np.concatenate([[float(n), sy], sx, xty, xtx.ravel()])
+            seen = c >= 0
+            if k and seen.any():
+                cnt += np.bincount(c[seen], minlength=k)
+                cy += np.bincount(c[seen], weights=y[seen], minlength=k)
+                np.add.at(cx, c[seen], x[seen])
+        stats = np.concatenate([[float(n), sy], sx, xty, xtx.ravel(), cnt, cy, cx.ravel()])
         yield pd.DataFrame({"stats": [stats.tolist()]})
     return reduce_partition
 
@@ -53,15 +66,35 @@ class LeastSquaresModel:
     coefficients: list
     intercept: float
 
+    numeric: int | None = None
+
     def predict(self, features) -> F.Column:
+        """Prediction from a dense feature array."""
         coef = F.array(*[F.lit(float(c)) for c in self.coefficients])
         dot = F.aggregate(F.zip_with(features, coef, lambda a, b: a * b), F.lit(0.0),
                           lambda acc, v: acc + v)
         return F.lit(float(self.intercept)) + dot
 
+    def predict_compact(self, xnum, cat_idx) -> F.Column:
+        """Prediction from the numeric block and a category position (-1: none).
+
+        The numeric part is plain arithmetic (code-generated) and the one-hot
+        part is a single coefficient lookup.
+        """
+        q = self.numeric if self.numeric is not None else len(self.coefficients)
+        total = F.lit(float(self.intercept))
+        for i in range(q):
+            total = total + F.lit(float(self.coefficients[i])) * xnum[i]
+        cat = self.coefficients[q:]
+        if cat:
+            coef = F.array(*[F.lit(float(c)) for c in cat])
+            total = total + F.when(cat_idx >= 0, F.element_at(coef, cat_idx + 1)).otherwise(
+                F.lit(0.0))
+        return total
+
     def to_json(self) -> str:
         return json.dumps({"coefficients": list(map(float, self.coefficients)),
-                           "intercept": float(self.intercept)})
+                           "intercept": float(self.intercept), "numeric": self.numeric})
 
     @classmethod
     def from_json(cls, text: str) -> "LeastSquaresModel":
@@ -76,23 +109,43 @@ class LeastSquaresModel:
         return cls.from_json(spark.read.schema("state string").json(path).first()["state"])
 
 
-def fit_least_squares(df: DataFrame, width: int, features: str = "features",
+def fit_least_squares(df: DataFrame, width: int, categories: int = 0,
                       label: str = "label") -> LeastSquaresModel:
-    """Fit on rows with a non-null label; ``features`` is an array<double> of length ``width``."""
-    rows = df.where(F.col(label).isNotNull()).select(features, label)
-    parts = rows.mapInPandas(_partial_sums(width, features, label), "stats array<double>")
+    """Fit on rows with a non-null label.
+
+    ``df`` carries ``xnum`` (array<double> of length ``width``) and, when
+    ``categories`` > 0, ``cat_idx`` (0-based category position, -1 for none),
+    which stands for a one-hot block of ``categories`` indicator columns.
+    """
+    cat = F.col("cat_idx") if categories else F.lit(-1)
+    rows = df.where(F.col(label).isNotNull()).select(
+        "xnum", cat.cast("int").alias("cat_idx"), F.col(label).cast("double").alias("label"))
+    parts = rows.mapInPandas(_partial_sums(width, categories), "stats array<double>")
     total = (parts.select(array_to_vector("stats").alias("v"))
              .agg(Summarizer.sum(F.col("v")).alias("s"))
              .select(vector_to_array("s").alias("s")).first()["s"])
+    q, k = width, categories
+    p = q + k
     stats = np.array(total, dtype=float)
     n, sy = stats[0], stats[1]
     if n == 0:
-        return LeastSquaresModel([0.0] * width, 0.0)
-    sx = stats[2:2 + width]
-    xty = stats[2 + width:2 + 2 * width]
-    xtx = stats[2 + 2 * width:].reshape(width, width)
-    xm, ym = sx / n, sy / n
-    centred = xtx - n * np.outer(xm, xm)
-    cross = xty - n * xm * ym
-    coef = np.linalg.lstsq(centred, cross, rcond=RCOND)[0] if width else np.zeros(0)
-    return LeastSquaresModel(coef.tolist(), float(ym - xm @ coef))
+        return LeastSquaresModel([0.0] * p, 0.0, q)
+    pos = 2
+    sx = stats[pos:pos + q]; pos += q
+    xty = stats[pos:pos + q]; pos += q
+    xtx = stats[pos:pos + q * q].reshape(q, q); pos += q * q
+    cnt = stats[pos:pos + k]; pos += k
+    cy = stats[pos:pos + k]; pos += k
+    cx = stats[pos:pos + k * q].reshape(k, q)
+    gram = np.zeros((p, p))
+    gram[:q, :q] = xtx
+    gram[:q, q:] = cx.T
+    gram[q:, :q] = cx
+    gram[q:, q:] = np.diag(cnt)
+    sums = np.concatenate([sx, cnt])
+    cross_raw = np.concatenate([xty, cy])
+    xm, ym = sums / n, sy / n
+    centred = gram - n * np.outer(xm, xm)
+    cross = cross_raw - n * xm * ym
+    coef = np.linalg.lstsq(centred, cross, rcond=RCOND)[0] if p else np.zeros(0)
+    return LeastSquaresModel(coef.tolist(), float(ym - xm @ coef), q)

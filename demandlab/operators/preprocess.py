@@ -106,15 +106,15 @@ class Preprocessing:
                                  F.coalesce(F.col(CATEGORICAL_FEATURE), F.lit(self.fill_value)))
         return out
 
-    def one_hot(self, value: F.Column) -> F.Column:
-        """Indicator array over the fitted categories; an unseen value gives all zeros."""
+    def category_index(self, value: F.Column) -> F.Column:
+        """0-based position of the (mode-filled) category; -1 when it was never seen."""
+        if self.fill_value is not None:
+            value = F.coalesce(value, F.lit(self.fill_value))
         if not self.categories:
-            return F.array().cast("array<double>")
+            return F.lit(-1)
         lookup = F.create_map(*[x for i, c in enumerate(self.categories)
                                 for x in (F.lit(c), F.lit(i))])
-        pos = F.coalesce(F.element_at(lookup, value), F.lit(-1))
-        return F.transform(F.sequence(F.lit(0), F.lit(len(self.categories) - 1)),
-                           lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
+        return F.coalesce(F.element_at(lookup, value), F.lit(-1))
 
     def feature_value(self, column: str) -> F.Column:
         """One numeric feature after clipping, median filling and min-max scaling."""
@@ -125,14 +125,51 @@ class Preprocessing:
         lo, _, scale = self.ranges[column]
         return (x - F.lit(lo)) / F.lit(scale)
 
-    def apply(self, df: DataFrame, output: str = "features") -> DataFrame:
-        """Add the model matrix as an array column; the row's own columns are untouched."""
+    def compact(self, df: DataFrame) -> DataFrame:
+        """Add ``xnum`` (scaled numeric block) and ``cat_idx`` (category position or -1).
+
+        This is the stored and scored form: the one-hot block is implied by
+        ``cat_idx``, so rows never carry a dense indicator array.
+        """
         scaled = [self.feature_value(c) for c in self.kept_features]
         numeric = F.array(*scaled) if scaled else F.array().cast("array<double>")
-        category = F.col(CATEGORICAL_FEATURE)
-        if self.fill_value is not None:
-            category = F.coalesce(category, F.lit(self.fill_value))
-        return df.withColumn(output, F.concat(numeric, self.one_hot(category)))
+        return df.withColumns({"xnum": numeric,
+                               "cat_idx": self.category_index(F.col(CATEGORICAL_FEATURE))})
+
+    def one_hot_from_index(self, index: F.Column) -> F.Column:
+        """Dense indicator array for a category position (all zeros for -1)."""
+        k = len(self.categories)
+        zeros = F.array_repeat(F.lit(0.0), F.lit(k))
+        if not k:
+            return zeros.cast("array<double>")
+        hot = F.concat(F.array_repeat(F.lit(0.0), index), F.array(F.lit(1.0)),
+                       F.array_repeat(F.lit(0.0), F.lit(k - 1) - index))
+        return F.when(index >= 0, hot).otherwise(zeros)
+
+    def apply(self, df: DataFrame, output: str = "features") -> DataFrame:
+        """Add the dense model matrix row as an array column; the row's own columns are untouched."""
+        packed = self.compact(df)
+        dense = F.concat(F.col("xnum"), self.one_hot_from_index(F.col("cat_idx")))
+        return packed.withColumn(output, dense).drop("xnum", "cat_idx")
+
+    def vectors(self, compact: DataFrame, output: str = "v") -> DataFrame:
+        """MLlib feature vectors from the compact form: numeric block, then a sparse one-hot.
+
+        The category count is declared in the column metadata (with one extra
+        slot for unseen values, dropped by the encoder), so an unseen value
+        gives all zeros and no pass over the data is needed to size the block.
+        """
+        from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+        from pyspark.ml.functions import array_to_vector
+        k = len(self.categories)
+        meta = {"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": "cat_code"}}
+        code = (F.when(F.col("cat_idx") < 0, F.lit(k)).otherwise(F.col("cat_idx"))
+                .cast("double").alias("cat_code", metadata=meta))
+        staged = compact.select("*", code, array_to_vector("xnum").alias("xnum_v"))
+        encoded = OneHotEncoder(inputCols=["cat_code"], outputCols=["cat_vec"],
+                                dropLast=True).fit(staged).transform(staged)
+        return (VectorAssembler(inputCols=["xnum_v", "cat_vec"], outputCol=output)
+                .transform(encoded).drop("cat_code", "xnum_v", "cat_vec"))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)

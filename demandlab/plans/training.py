@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import time
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ EARLY_STOP = "Boosting Early Stop"
 MODEL_DIRS = {LINEAR: "linear", FOREST: "forest", BOOSTING: "boosting", EARLY_STOP: "early_stop"}
 SHIPPED_MODEL = LINEAR
 # Bumped whenever the stored bundle layout changes, so older bundles are not reused.
-BUNDLE_LAYOUT = 2
+BUNDLE_LAYOUT = 3
 ROW_COLUMNS = ("fecha", "linea", "municipio", "recibido_en", "split")
 PREDICTION_COLUMNS = ROW_COLUMNS + ("cantidad", "prediccion")
 
@@ -74,7 +73,7 @@ class Bundle:
 
     # -- prepared panel and preprocessing -------------------------------------------------
     def prepared(self) -> DataFrame:
-        """Feature-panel rows with a split, their ``features`` array and vector, and label."""
+        """Feature-panel rows with a split, the compact model inputs, their vector and label."""
         path = f"{self.root}/prepared"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             panel = fp.tag_splits(fp.build_features(self.ridership)).where(
@@ -84,11 +83,13 @@ class Bundle:
             panel = self.spark.read.parquet(staged)
             state = fit_preprocessing(panel.where(F.col("split") == "train"))
             state.save(self.spark, f"{self.root}/preprocessing")
-            (state.apply(panel).withColumn("label", F.col("cantidad").cast("double"))
+            (state.compact(panel).withColumn("label", F.col("cantidad").cast("double"))
              .withColumn("row_id", F.monotonically_increasing_id())
              .write.mode("overwrite").parquet(path))
-        return (self.spark.read.parquet(path)
-                .withColumn("v", array_to_vector("features")))
+        return self.preprocessing_state().vectors(self.spark.read.parquet(path))
+
+    def preprocessing_state(self) -> Preprocessing:
+        return Preprocessing.load(self.spark, f"{self.root}/preprocessing")
 
     def preprocessing(self) -> Preprocessing:
         self.prepared()
@@ -114,8 +115,9 @@ class Bundle:
         train = prepared.where(F.col("split") == "train")
         extra = {}
         if name == LINEAR:
-            width = self.preprocessing().width
-            model, seconds = self._timed(lambda: fit_least_squares(train, width))
+            state = self.preprocessing()
+            q, k = len(state.kept_features), len(state.categories)
+            model, seconds = self._timed(lambda: fit_least_squares(train, q, k))
             model.save(self.spark, f"{path}/model")
         elif name == FOREST:
             model, seconds = self._timed(lambda: trees.random_forest().fit(train))
@@ -148,12 +150,13 @@ class Bundle:
 
     # -- scoring --------------------------------------------------------------------------
     def score(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``prediccion`` to rows that already carry ``features`` (and ``v``)."""
+        """Add ``prediccion`` to rows that carry the compact inputs (``xnum``, ``cat_idx``)."""
         model = self.model(name)
         if isinstance(model, LeastSquaresModel):
-            return rows.withColumn("prediccion", model.predict(F.col("features")))
+            return rows.withColumn("prediccion",
+                                   model.predict_compact(F.col("xnum"), F.col("cat_idx")))
         if "v" not in rows.columns:
-            rows = rows.withColumn("v", array_to_vector("features"))
+            rows = self.preprocessing().vectors(rows)
         return model.transform(rows)
 
     def predictions(self, name: str) -> DataFrame:

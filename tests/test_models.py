@@ -19,8 +19,13 @@ def bundle(spark, small_dir):
 
 
 def test_least_squares_matches_numpy(spark, bundle):
-    prepared = bundle.prepared().select("features", "label", "split").toPandas()
-    x = np.vstack(prepared["features"].to_numpy())
+    prepared = bundle.prepared().select("xnum", "cat_idx", "label", "split").toPandas()
+    k = len(bundle.preprocessing().categories)
+    onehot = np.zeros((len(prepared), k))
+    for i, c in enumerate(prepared["cat_idx"]):
+        if c >= 0:
+            onehot[i, c] = 1.0
+    x = np.hstack([np.vstack(prepared["xnum"].to_numpy()), onehot])
     y = prepared["label"].to_numpy()
     train = (prepared["split"] == "train").to_numpy()
     xm, ym = x[train].mean(0), y[train].mean()
@@ -33,7 +38,7 @@ def test_least_squares_matches_numpy(spark, bundle):
 
 def test_least_squares_on_exact_line(spark):
     df = spark.createDataFrame([([float(i), 1.0], 3.0 + 2.0 * i) for i in range(10)],
-                               "features array<double>, label double")
+                               "xnum array<double>, label double")
     model = fit_least_squares(df, 2)
     assert model.coefficients[0] == pytest.approx(2.0)
     assert model.coefficients[1] == pytest.approx(0.0, abs=1e-9)
@@ -42,6 +47,24 @@ def test_least_squares_on_exact_line(spark):
     assert again == model
 
 
+def test_least_squares_category_block_equals_dense_one_hot(spark):
+    rng = np.random.default_rng(3)
+    rows = [([float(a)], int(c), float(5 * a + [1, 4, -2][c] + rng.normal()))
+            for a, c in zip(rng.normal(size=60), rng.integers(0, 3, size=60))]
+    df = spark.createDataFrame(rows, "xnum array<double>, cat_idx int, label double")
+    model = fit_least_squares(df, 1, 3)
+    x = np.array([[r[0][0]] + [1.0 if r[1] == j else 0.0 for j in range(3)] for r in rows])
+    y = np.array([r[2] for r in rows])
+    xm, ym = x.mean(0), y.mean()
+    coef = np.linalg.lstsq(x - xm, y - ym, rcond=None)[0]
+    want = x @ coef + (ym - xm @ coef)
+    got = [r.p for r in df.select(model.predict_compact(F.col("xnum"), F.col("cat_idx")).alias("p")).collect()]
+    assert np.allclose(got, want, atol=1e-8)
+    unseen = spark.createDataFrame([([0.5], -1)], "xnum array<double>, cat_idx int")
+    p = unseen.select(model.predict_compact(F.col("xnum"), F.col("cat_idx")).alias("p")).first().p
+    assert p == pytest.approx(model.intercept + 0.5 * model.coefficients[0])
+
+
 def test_score_batch_equals_linear_test_predictions(spark, small_dir, bundle):
     scored = jobs.score_batch(spark, small_dir).orderBy("linea", "municipio", "fecha", "prediccion")
     linear = (bundle.predictions(training.LINEAR).where(F.col("split") == "test")
