@@ -238,3 +238,42 @@ SELECT split, count(*) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, avg(abs(y - p
             WHEN sum((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END AS r2,
        100 * avg(abs(y - p) / CASE WHEN abs(y) < 1e-6 THEN 1e-6 ELSE abs(y) END) AS mape
 FROM s GROUP BY split""")
+
+PROFILE_ENCODE_SQL = _with_train("""
+, g AS (SELECT avg(cantidad) AS gm, stddev_samp(cantidad) AS gs, quantile_cont(cantidad, 0.5) AS gmed FROM train),
+lmd AS (SELECT linea, municipio, dia_semana, avg(cantidad) AS m, stddev_samp(cantidad) AS s,
+               quantile_cont(cantidad, 0.5) AS med, min(cantidad) AS mn, max(cantidad) AS mx,
+               count(cantidad) AS c
+        FROM train WHERE linea IS NOT NULL AND municipio IS NOT NULL AND dia_semana IS NOT NULL
+        GROUP BY linea, municipio, dia_semana),
+lm AS (SELECT linea, municipio, avg(cantidad) AS m, stddev_samp(cantidad) AS s,
+              quantile_cont(cantidad, 0.5) AS med
+       FROM train WHERE linea IS NOT NULL AND municipio IS NOT NULL GROUP BY linea, municipio),
+ld AS (SELECT linea, dia_semana, avg(cantidad) AS m, stddev_samp(cantidad) AS s FROM train
+       WHERE linea IS NOT NULL AND dia_semana IS NOT NULL GROUP BY linea, dia_semana),
+md AS (SELECT municipio, dia_semana, avg(cantidad) AS m, stddev_samp(cantidad) AS s FROM train
+       WHERE municipio IS NOT NULL AND dia_semana IS NOT NULL GROUP BY municipio, dia_semana),
+e AS (
+  SELECT p.fecha, p.linea, p.municipio, p.recibido_en, p.dia_semana,
+         coalesce(lmd.m, g.gm) AS mean, coalesce(lmd.s, g.gs) AS std, coalesce(lmd.med, g.gmed) AS median,
+         lmd.mn AS min, lmd.mx AS max, lmd.c AS count,
+         coalesce(lm.m, g.gm) AS lm_mean, coalesce(lm.s, g.gs) AS lm_std, coalesce(lm.med, g.gmed) AS lm_median,
+         coalesce(ld.m, g.gm) AS ld_mean, coalesce(ld.s, g.gs) AS ld_std,
+         coalesce(md.m, g.gm) AS md_mean, coalesce(md.s, g.gs) AS md_std
+  FROM panel p CROSS JOIN g
+  LEFT JOIN lmd ON lmd.linea = p.linea AND lmd.municipio = p.municipio AND lmd.dia_semana = p.dia_semana
+  LEFT JOIN lm ON lm.linea = p.linea AND lm.municipio = p.municipio
+  LEFT JOIN ld ON ld.linea = p.linea AND ld.dia_semana = p.dia_semana
+  LEFT JOIN md ON md.municipio = p.municipio AND md.dia_semana = p.dia_semana)
+SELECT *, std / (mean + 1) AS volatility, mean / (lm_mean + 1) AS normalized_demand FROM e""")
+
+WEATHER_IMPACT_ENCODE_SQL = WEATHER_SENSITIVITY_SQL.replace(
+    "SELECT linea, municipio, rows, coalesce(rc, 0.0) AS rain_sensitivity,",
+    ", w AS (SELECT linea, municipio, rows, coalesce(rc, 0.0) AS rain_sensitivity,").replace(
+    "FROM s WHERE rows >= 10", """FROM s WHERE rows >= 10)
+SELECT p.fecha, p.linea, p.municipio, p.recibido_en,
+       coalesce(w.rain_sensitivity, 0.0) AS rain_sensitivity, coalesce(w.rain_impact, 0.0) AS rain_impact,
+       coalesce(w.temp_sensitivity, 0.0) AS temp_sensitivity,
+       p.precip * coalesce(w.rain_sensitivity, 0.0) AS adjusted_rain,
+       p.t_med * coalesce(w.temp_sensitivity, 0.0) AS adjusted_temp
+FROM panel p LEFT JOIN w ON w.linea = p.linea AND w.municipio = p.municipio""")

@@ -203,3 +203,41 @@ def fit_preprocessing(train: DataFrame, numeric=NUMERIC_FEATURES,
     state.ranges = fit_ranges(filled, state.kept_features)
     state.categories = fit_categories(filled)
     return state
+
+
+def _with_train(sql: str) -> str:
+    from demandlab.plans.features import TAGGED_PANEL_SQL
+    return (f"WITH panel AS ({TAGGED_PANEL_SQL}),\n"
+            f"train AS (SELECT * FROM panel WHERE split = 'train')\n{sql}")
+
+
+_BOUNDS = ",\n".join(
+    f"coalesce(quantile_cont({c}, 0.01), 0.0) AS {c}_lo, coalesce(quantile_cont({c}, 0.99), 0.0) AS {c}_hi"
+    for c in WINSORIZE_COLUMNS)
+_CLIPPED = ", ".join(
+    f"CASE WHEN p.{c} < b.{c}_lo THEN b.{c}_lo WHEN p.{c} > b.{c}_hi THEN b.{c}_hi ELSE p.{c} END AS {c}"
+    for c in WINSORIZE_COLUMNS)
+
+# DuckDB statements of the fitted preprocessing stages.
+WINSORIZE_WEATHER_SQL = _with_train(f"""
+, b AS (SELECT {_BOUNDS} FROM train)
+SELECT p.fecha, p.linea, p.municipio, p.recibido_en, p.split, {_CLIPPED}
+FROM panel p, b""")
+
+_CLIPPED_TRAIN = _with_train(f"""
+, b AS (SELECT {_BOUNDS} FROM train),
+ct AS (SELECT p.* REPLACE ({_CLIPPED}) FROM train p, b)""")
+
+IMPUTE_MEDIAN_SQL = _CLIPPED_TRAIN + "\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median, "
+    f"count({c}) = 0 AS dropped FROM ct" for i, c in enumerate(NUMERIC_FEATURES))
+
+IMPUTE_MODE_SQL = _with_train("""
+SELECT 'municipio' AS feature,
+       (SELECT municipio FROM train WHERE municipio IS NOT NULL GROUP BY municipio
+        ORDER BY count(*) DESC, municipio LIMIT 1) AS fill_value,
+       (SELECT count(*) FROM train WHERE municipio IS NULL) AS rows_filled""")
+
+ONE_HOT_MUNICIPIO_SQL = _with_train("""
+SELECT municipio, CAST(row_number() OVER (ORDER BY municipio) - 1 AS INTEGER) AS position
+FROM (SELECT DISTINCT municipio FROM train WHERE municipio IS NOT NULL)""")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from demandlab.jobs import features as jobs
 from demandlab.operators import encoders, series
+from demandlab.operators import preprocess as pre
 from demandlab.operators.preprocess import NUMERIC_FEATURES, WINSORIZE_COLUMNS, fit_preprocessing
 from demandlab.plans import features as fp
 from tests.oracle import assert_same, duck
@@ -127,3 +128,18 @@ def test_fitted_preprocessing_matches_numpy(spark, odd_dir):
     out = jobs.preprocess_features(spark, odd_dir)
     widths = {r[0] for r in out.select(F.size("features")).distinct().collect()}
     assert widths == {state.width}
+
+
+MORE = [
+    ("profile_encode", jobs.profile_encode, encoders.PROFILE_ENCODE_SQL),
+    ("weather_impact_encode", jobs.weather_impact_encode, encoders.WEATHER_IMPACT_ENCODE_SQL),
+    ("winsorize_weather", jobs.winsorize_weather, pre.WINSORIZE_WEATHER_SQL),
+    ("impute_median", jobs.impute_median, pre.IMPUTE_MEDIAN_SQL),
+    ("impute_mode", jobs.impute_mode, pre.IMPUTE_MODE_SQL),
+    ("one_hot_municipio", jobs.one_hot_municipio, pre.ONE_HOT_MUNICIPIO_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_encoders_and_stages_match_duckdb(spark, odd_dir, name, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
