@@ -104,3 +104,18 @@ SELECT r.fecha, r.linea, r.municipio, count(*) AS copies,
 FROM ridership r
 WHERE r.fecha IS NOT NULL AND r.linea IS NOT NULL AND r.municipio IS NOT NULL
 GROUP BY r.fecha, r.linea, r.municipio HAVING count(*) >= 2"""
+
+
+def _clean_sql() -> str:
+    from demandlab.operators.cleaning import CLEAN_PANEL_SQL
+    return CLEAN_PANEL_SQL
+
+
+SERIES_GAP_AUDIT_SQL = f"""
+WITH clean AS ({_clean_sql()}),
+d AS (SELECT DISTINCT linea, municipio, fecha FROM clean
+      WHERE linea IS NOT NULL AND municipio IS NOT NULL AND fecha IS NOT NULL),
+n AS (SELECT *, lead(fecha) OVER (PARTITION BY linea, municipio ORDER BY fecha) AS nx FROM d)
+SELECT linea, municipio, CAST(fecha + 1 AS DATE) AS gap_start, CAST(nx - 1 AS DATE) AS gap_end,
+       CAST(nx - fecha - 1 AS INTEGER) AS missing_days
+FROM n WHERE nx - fecha > 1"""

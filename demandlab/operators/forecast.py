@@ -312,3 +312,73 @@ SELECT scenario_id, fecha, coalesce(empresa, '') AS empresa, linea, municipio, '
        coalesce(CAST(is_feriado AS INTEGER), 0) AS is_feriado, coalesce(tipo_feriado, '') AS tipo_feriado,
        '' AS nombre_feriado, lag_1, lag_7, lag_28
 FROM scenarios"""
+
+
+_KEY = "strip_accents(lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')))"
+
+
+def _place(x: str) -> str:
+    return _KEY.format(x=x)
+
+
+_GEO_CTES = f"""
+, places AS (SELECT DISTINCT municipio, provincia, {_place('municipio')} AS mk, {_place('provincia')} AS pk
+             FROM attrs),
+gm AS (SELECT lookup_id, {_place('municipio')} AS mk,
+              CASE WHEN provincia IS NOT NULL THEN {_place('provincia')} END AS fpk, consultado_en,
+              TRY_CAST(json_extract_string(payload, '$.municipios[0].centroide_lat') AS DOUBLE) AS lat,
+              TRY_CAST(json_extract_string(payload, '$.municipios[0].centroide_lon') AS DOUBLE) AS lon
+       FROM geocoder_municipios WHERE http_status = 200 AND json_valid(payload)),
+bm AS (SELECT p.municipio, p.provincia, g.lat, g.lon,
+              row_number() OVER (PARTITION BY p.municipio, p.provincia
+                                 ORDER BY g.consultado_en DESC, g.lookup_id DESC) AS r
+       FROM places p JOIN gm g ON g.mk = p.mk AND (g.fpk IS NULL OR g.fpk = p.pk)),
+gp AS (SELECT {_place('provincia')} AS pk,
+              TRY_CAST(json_extract_string(payload, '$.provincias[0].centroide_lat') AS DOUBLE) AS lat,
+              TRY_CAST(json_extract_string(payload, '$.provincias[0].centroide_lon') AS DOUBLE) AS lon,
+              row_number() OVER (PARTITION BY {_place('provincia')} ORDER BY consultado_en DESC, lookup_id DESC) AS r
+       FROM geocoder_provincias WHERE http_status = 200 AND json_valid(payload)),
+cent AS (
+  SELECT p.municipio, p.provincia,
+         CASE WHEN bm.lat IS NOT NULL AND bm.lon IS NOT NULL AND bm.lat <> 0 AND bm.lon <> 0 THEN bm.lat
+              WHEN gp.lat IS NOT NULL AND gp.lon IS NOT NULL THEN gp.lat END AS lat,
+         CASE WHEN bm.lat IS NOT NULL AND bm.lon IS NOT NULL AND bm.lat <> 0 AND bm.lon <> 0 THEN bm.lon
+              WHEN gp.lat IS NOT NULL AND gp.lon IS NOT NULL THEN gp.lon END AS lon,
+         CASE WHEN bm.lat IS NOT NULL AND bm.lon IS NOT NULL AND bm.lat <> 0 AND bm.lon <> 0 THEN 'municipio'
+              WHEN gp.lat IS NOT NULL AND gp.lon IS NOT NULL THEN 'provincia' ELSE 'none' END AS source
+  FROM places p LEFT JOIN bm ON bm.municipio = p.municipio AND bm.provincia = p.provincia AND bm.r = 1
+  LEFT JOIN gp ON gp.pk = p.pk AND gp.r = 1),
+wr AS (
+  SELECT lookup_id, lat, lon, fuente, consultado_en, json_extract(payload, '$.daily') AS d
+  FROM weather_responses WHERE http_status = 200 AND json_valid(payload)),
+wt AS (SELECT wr.*, unnest(range(CAST(json_array_length(json_extract(d, '$.time')) AS BIGINT))) AS i
+       FROM wr WHERE json_type(json_extract(d, '$.time')) = 'ARRAY'),
+wd AS (
+  SELECT lat, lon, fuente, TRY_CAST(json_extract_string(d, '$.time[' || i || ']') AS DATE) AS fecha,
+         TRY_CAST(json_extract_string(d, '$.temperature_2m_max[' || i || ']') AS DOUBLE) AS tmax,
+         TRY_CAST(json_extract_string(d, '$.temperature_2m_min[' || i || ']') AS DOUBLE) AS tmin,
+         TRY_CAST(json_extract_string(d, '$.precipitation_sum[' || i || ']') AS DOUBLE) AS precip,
+         TRY_CAST(json_extract_string(d, '$.windspeed_10m_max[' || i || ']') AS DOUBLE) AS viento,
+         row_number() OVER (PARTITION BY lat, lon, fuente,
+                            TRY_CAST(json_extract_string(d, '$.time[' || i || ']') AS DATE)
+                            ORDER BY consultado_en DESC, lookup_id DESC) AS r
+  FROM wt),
+wg AS (
+  SELECT g.request_id, g.municipio, g.fecha, c.lat, c.lon,
+         CASE WHEN g.fecha <= (SELECT last FROM last) THEN 'archive' ELSE 'forecast' END AS fuente
+  FROM grid g LEFT JOIN cent c ON c.municipio = g.municipio AND c.provincia = g.provincia),
+weather_grid AS (
+  SELECT wg.*, wd.tmax, wd.tmin, wd.precip, wd.viento FROM wg
+  LEFT JOIN wd ON wd.lat = wg.lat AND wd.lon = wg.lon AND wd.fuente = wg.fuente
+              AND wd.fecha = wg.fecha AND wd.r = 1)"""
+
+RESOLVE_CENTROIDS_SQL = _forecast_sql(_GEO_CTES + "\nSELECT * FROM cent")
+
+ATTACH_FORECAST_WEATHER_SQL = _forecast_sql(_GEO_CTES + """
+SELECT request_id, municipio, fecha, lat, lon, fuente, tmax, tmin, precip, viento FROM weather_grid""")
+
+FORECAST_WEATHER_VIEW_SQL = _forecast_sql(_GEO_CTES + """
+SELECT f.request_id, f.fecha, f.municipio, f.prediccion, (w.tmax + w.tmin) / 2 AS t_med,
+       w.precip, w.viento
+FROM forecast f LEFT JOIN weather_grid w
+  ON w.request_id = f.request_id AND w.municipio = f.municipio AND w.fecha = f.fecha""")

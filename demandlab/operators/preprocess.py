@@ -241,3 +241,12 @@ SELECT 'municipio' AS feature,
 ONE_HOT_MUNICIPIO_SQL = _with_train("""
 SELECT municipio, CAST(row_number() OVER (ORDER BY municipio) - 1 AS INTEGER) AS position
 FROM (SELECT DISTINCT municipio FROM train WHERE municipio IS NOT NULL)""")
+
+_MED = {c: f"(SELECT quantile_cont(CAST({c} AS DOUBLE), 0.5) FROM ct)" for c in NUMERIC_FEATURES}
+
+MINMAX_SCALE_SQL = _CLIPPED_TRAIN + "\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, min(coalesce(CAST({c} AS DOUBLE), {_MED[c]})) AS min, "
+    f"max(coalesce(CAST({c} AS DOUBLE), {_MED[c]})) AS max, "
+    f"CASE WHEN max(coalesce(CAST({c} AS DOUBLE), {_MED[c]})) = min(coalesce(CAST({c} AS DOUBLE), {_MED[c]})) "
+    f"THEN 1.0 ELSE max(coalesce(CAST({c} AS DOUBLE), {_MED[c]})) - min(coalesce(CAST({c} AS DOUBLE), {_MED[c]})) END AS scale "
+    f"FROM ct HAVING count({c}) > 0" for c in NUMERIC_FEATURES)

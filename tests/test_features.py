@@ -143,3 +143,7 @@ MORE = [
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
 def test_encoders_and_stages_match_duckdb(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_minmax_matches_duckdb(spark, odd_dir):
+    assert_same(jobs.minmax_scale(spark, odd_dir), duck(odd_dir), pre.MINMAX_SCALE_SQL)

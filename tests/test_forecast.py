@@ -74,3 +74,17 @@ def test_centroid_fallbacks(spark):
     got = {r.municipio: (r.lat, r.lon, r.source) for r in fc.resolve_centroids(attrs, geo).collect()}
     assert got == {"Sán X ": (-30.0, -60.0, "municipio"), "zero": (-35.0, 0.0, "provincia"),
                    "nowhere": (None, None, "none")}
+
+
+GEO = [
+    ("resolve_centroids", jobs.resolve_centroids, fc.RESOLVE_CENTROIDS_SQL),
+    ("attach_forecast_weather", jobs.attach_forecast_weather, fc.ATTACH_FORECAST_WEATHER_SQL),
+    ("forecast_weather_view", jobs.forecast_weather_view, fc.FORECAST_WEATHER_VIEW_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", GEO, ids=[c[0] for c in GEO])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_geocoding_and_weather_match_duckdb(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)

@@ -140,3 +140,8 @@ def test_approximate_aggregates_within_bounds(spark, odd_dir):
         days = sub["fecha"].dropna().nunique()
         assert abs(r.series - series) <= 0.05 * series
         assert abs(r.days - days) <= 0.05 * days
+
+
+def test_gaps_and_as_of_match_duckdb(spark, odd_dir):
+    assert_same(jobs.series_gap_audit(spark, odd_dir), duck(odd_dir), audits.SERIES_GAP_AUDIT_SQL)
+    assert_same(jobs.panel_as_of(spark, odd_dir), duck(odd_dir), merge.PANEL_AS_OF_SQL)
