@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandlab.functions.calendar import (
     calendar_columns, cyclic_columns, temperature_columns)
 from demandlab.operators.cleaning import WEATHER_COLUMNS, all_present, with_service_day
-from demandlab.operators.series import add_row_lags, keyed_rows
+from demandlab.operators.series import keyed_rows, series_features
 
 FEATURE_PANEL_COLUMNS = (
     "fecha", "linea", "municipio", "empresa", "provincia", "cantidad", "tmax", "tmin",
@@ -33,7 +33,7 @@ def build_features(ridership: DataFrame, lags=(28,)) -> DataFrame:
     still occupy their place in the series order.
     """
     rows = keyed_rows(with_service_day(ridership.where(all_present(ridership, WEATHER_COLUMNS))))
-    lagged = add_row_lags(rows, lags).where(F.col("cantidad").isNotNull())
+    lagged = series_features(rows, lags).where(F.col("cantidad").isNotNull())
     return add_model_calendar(lagged).select(*FEATURE_PANEL_COLUMNS)
 
 

@@ -147,3 +147,39 @@ def test_encoders_and_stages_match_duckdb(spark, odd_dir, name, job, sql):
 
 def test_minmax_matches_duckdb(spark, odd_dir):
     assert_same(jobs.minmax_scale(spark, odd_dir), duck(odd_dir), pre.MINMAX_SCALE_SQL)
+
+
+def _sorted_rows(df, cols):
+    return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=repr)
+
+
+def test_copy_safe_series_features_equal_plain_windows(spark, odd_dir):
+    rows = series.keyed_rows(jobs.clean(spark, odd_dir))
+    cols = ["linea", "municipio", "fecha", "recibido_en", "cantidad", "lag_1", "lag_7", "lag_28",
+            "has_lag_28", "roll_7", "roll_28"]
+    plain = series.add_trailing_means(series.add_row_lags(rows))
+    safe = series.add_series_features(rows, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS)
+    assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)
+
+
+def test_heavily_repeated_rows_keep_exact_lags(spark):
+    base = [("L", "m", dt.date(2024, 1, d), dt.datetime(2024, 1, d, 8), "b", v)
+            for d, v in ((1, 10), (2, 20), (3, None), (4, 40))]
+    hot = [("L", "m", dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 9), "b", 25)] * 70
+    df = spark.createDataFrame(base + hot, "linea string, municipio string, fecha date, "
+                                           "recibido_en timestamp, lote string, cantidad bigint")
+    cols = ["fecha", "recibido_en", "cantidad", "lag_1", "lag_7", "lag_28", "roll_7", "roll_28"]
+    plain = series.add_trailing_means(series.add_row_lags(df))
+    safe = series.add_series_features(df, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS, copy_block=4)
+    assert safe.count() == df.count()
+    assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)
+
+
+def test_hot_days_switch_to_the_copy_safe_plan(spark):
+    rows = [("L", "m", dt.date(2024, 1, 1 + i % 3), dt.datetime(2024, 2, 1), "b", i % 5) for i in range(40)]
+    df = spark.createDataFrame(rows, "linea string, municipio string, fecha date, "
+                                     "recibido_en timestamp, lote string, cantidad bigint")
+    cols = ["fecha", "cantidad", "lag_1", "lag_7", "lag_28", "roll_7"]
+    low = series.series_features(df, series.DEFAULT_LAGS, (7,), hot_day_rows=5)
+    high = series.series_features(df, series.DEFAULT_LAGS, (7,), hot_day_rows=1000)
+    assert _sorted_rows(low, cols) == _sorted_rows(high, cols)
