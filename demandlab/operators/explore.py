@@ -275,8 +275,12 @@ def distinct_options(ridership: DataFrame) -> DataFrame:
     """Sorted pick-lists of trimmed, non-blank company, line and municipality names."""
     stacked = ridership.selectExpr(
         "stack(3, 'empresa', empresa, 'linea', linea, 'municipio', municipio) AS (field, raw)")
-    values = (stacked.select("field", F.regexp_replace("raw", r"^\s+|\s+$", "").alias("value"))
-              .where(F.col("value").isNotNull() & (F.col("value") != ""))
+    # Distinct raw names first (a small set, pre-aggregated map-side), then trim
+    # the white-space characters space, tab, newline, vertical tab, form feed
+    # and carriage return from both ends.
+    raw = stacked.where(F.col("raw").isNotNull()).distinct()
+    values = (raw.select("field", F.trim("raw", F.lit(" \t\n\x0b\f\r")).alias("value"))
+              .where(F.col("value") != "")
               .distinct())
     return values.withColumn(
         "position", F.row_number().over(Window.partitionBy("field").orderBy("value")).cast("int"))
