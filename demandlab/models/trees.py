@@ -60,7 +60,7 @@ def fit_with_early_stop(train: DataFrame, valid: DataFrame, patience: int = 50,
     """
     estimator = early_stop_boosting(**overrides)
     model = estimator.fit(train)
-    curve = [math.sqrt(x) for x in model.evaluateEachIteration(valid)]
+    curve = [math.sqrt(x) for x in model.evaluateEachIteration(valid, "squared")]
     rounds = best_round(curve, patience)
     if rounds < estimator.getMaxIter():
         model = early_stop_boosting(**{**overrides, "maxIter": rounds}).fit(train)

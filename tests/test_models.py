@@ -133,3 +133,13 @@ def test_best_round_patience():
     assert best_round(curve, patience=50) == 100
     assert best_round([3.0] + [4.0] * 40 + [1.0], patience=50) == 42
     assert best_round([3.0, 2.0, 1.0]) == 3
+
+
+def test_early_stop_keeps_the_best_round_count(bundle):
+    from demandlab.models.trees import fit_with_early_stop
+    prepared = bundle.prepared()
+    train = prepared.where(F.col("split") == "train")
+    valid = prepared.where(F.col("split") == "valid")
+    model, rounds = fit_with_early_stop(train, valid, patience=3, maxIter=12, maxDepth=3)
+    assert 1 <= rounds <= 12
+    assert model.getNumTrees == rounds
