@@ -54,7 +54,9 @@ def merge_into_panel(spark: SparkSession, delivered: DataFrame, store_path: str)
             result = spark.read.parquet(f"{staging}/merged")
         else:
             result = batch
-        (result.repartition(MONTH_COLUMN).write.mode("overwrite")
+        # Range partitioning keeps each month in few files while a large month
+        # is still split over several tasks.
+        (result.repartitionByRange(MONTH_COLUMN, "linea", "municipio").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_COLUMN).parquet(store_path))
     remove_own_folder(spark, staging)
@@ -70,7 +72,7 @@ def refresh_line_daily_totals(spark: SparkSession, store_path: str, totals_path:
     totals = line_daily_totals(panel).withColumn(MONTH_COLUMN, F.date_format("fecha", "yyyy-MM"))
     staging = work_dir(spark, "staging")
     totals.write.parquet(staging)
-    (spark.read.parquet(staging).repartition(MONTH_COLUMN).write.mode("overwrite")
+    (spark.read.parquet(staging).repartitionByRange(MONTH_COLUMN, "linea").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH_COLUMN).parquet(totals_path))
     remove_own_folder(spark, staging)
