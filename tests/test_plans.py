@@ -51,3 +51,28 @@ def test_histogram_step_is_round(spark):
     assert sum(r[2] for r in rows) == 4
     constant = spark.createDataFrame([("m", dt.date(2020, 1, 1), 7)], "municipio string, period date, total bigint")
     assert [(r.bin_start, r.bin_end) for r in explore.demand_histogram(constant).collect()] == [(7.0, 8.0)]
+
+
+@pytest.mark.parametrize("pairs,weekly", [(5000, False), (5001, True)])
+def test_weather_demand_series_grain(spark, pairs, weekly):
+    start = dt.date(2020, 1, 6)
+    rows = [(start + dt.timedelta(days=i % 1000), f"m{i // 1000}", 10, 20.0, 0.0, 5.0)
+            for i in range(pairs)]
+    df = spark.createDataFrame(rows, "fecha date, municipio string, cantidad bigint, "
+                                     "t_med double, precip double, viento double")
+    out = explore.weather_demand_series(df).collect()
+    assert (len(out) < 1000) == weekly
+    if weekly:
+        assert all(r.period.weekday() == 0 for r in out)
+    assert sum(r.total for r in out) == 10 * pairs
+
+
+@pytest.mark.parametrize("months,yearly", [(60, False), (61, True)])
+def test_adaptive_period_grain(spark, months, yearly):
+    rows = [(dt.date(2018 + m // 12, m % 12 + 1, 1), 2018 + m // 12, m % 12 + 1, 10)
+            for m in range(months)]
+    df = spark.createDataFrame(rows, "fecha date, anio int, mes int, cantidad bigint")
+    out = explore.adaptive_period_mean(df).collect()
+    assert len(out) == (len({r[1] for r in rows}) if yearly else months)
+    if yearly:
+        assert all(r.period_start.month == 6 and r.period_start.day == 1 for r in out)
