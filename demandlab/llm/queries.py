@@ -8,8 +8,11 @@ from demandlab.llm.byte_bpe import token_digests
 from demandlab.llm.decontamination import find_leaks
 from demandlab.llm.language_id import identify_languages
 from demandlab.llm.license_scan import scan_licenses
+from demandlab.llm.nearest import nearest_neighbours
 from demandlab.llm.secret_scan import secret_report
 from demandlab.llm.toxicity import score_toxicity
+from demandlab.llm.url_filter import judge_urls
+from demandlab.llm.warc import archive_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +47,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by code length under byte context trees."""
     return identify_languages(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, repeated payloads once, and read the archive back."""
+    return archive_pages(_table(spark, data_dir, "pages"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is blocked or allowed, and the rule that says so."""
+    return judge_urls(_table(spark, data_dir, "pages"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
