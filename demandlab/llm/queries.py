@@ -9,6 +9,7 @@ from demandlab.llm.decontamination import find_leaks
 from demandlab.llm.language_id import identify_languages
 from demandlab.llm.license_scan import scan_licenses
 from demandlab.llm.nearest import nearest_neighbours
+from demandlab.llm.ngram_join import similar_documents as group_documents
 from demandlab.llm.secret_scan import secret_report
 from demandlab.llm.toxicity import score_toxicity
 from demandlab.llm.url_filter import judge_urls
@@ -63,3 +64,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return group_documents(_table(spark, data_dir, "documents"))
