@@ -6,7 +6,7 @@ everything reachable by links. The result is exact, with no bound on group sizes
 
 1. Equal sets are one class, found by a 128-bit digest.
 2. A set may lack at most ``(100 - percent) %`` of its n-grams in a partner. Sets with more
-   n-grams that no other set holds have no partner. A quarter of all n-grams, chosen by hash,
+   n-grams that no other set holds have no partner. A sixth of all n-grams, chosen by hash,
    shows that for nearly all documents without copies; the rest are counted in full.
 3. N-grams are ordered by how many sets hold them, rarest first. Partners share one of the
    first ``lacking + 1`` n-grams in that order, and two of the first ``lacking + 2``. Rare
@@ -33,7 +33,7 @@ from demandlab.session import materialize
 
 WORDS = 3
 PERCENT = 90
-SCREEN = 4     # one in so many n-grams is counted for all documents
+SCREEN = 6     # one in so many n-grams is counted for all documents
 RARE = 32      # n-grams held by more sets are frequent
 SHORT = 60     # sets below this size pair their frequent n-grams
 _REMEMBERED = 1_000_000
@@ -113,14 +113,13 @@ def _candidates(docs: DataFrame, prints: DataFrame, size: int, percent: int) ->
 
     ``own`` counts the n-grams that no other candidate holds.
     """
-    single = (prints.select("d1", "d2", F.explode("some").alias("gram")).groupBy("gram")
-              .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("d1", "d2") for f in (F.min, F.max)))
-              .where("min_d1 = max_d1 and min_d2 = max_d2")
-              .groupBy(F.col("min_d1").alias("d1"), F.col("min_d2").alias("d2"))
-              .agg(F.count("*").alias("single")))
+    # An n-gram is single when all documents that hold it have the same set.
+    single = (prints.select("d1", F.explode("some").alias("gram")).groupBy("gram")
+              .agg(F.min("d1").alias("d1"), F.max("d1").alias("last")).where("d1 = last")
+              .groupBy("d1").agg(F.count("*").alias("single")))
     maybe = (prints.where("n > 0").groupBy("d1", "d2")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-             .join(single, ["d1", "d2"], "left")
+             .join(single, "d1", "left")
              .where(F.coalesce("single", F.lit(0)) <= _lacking(F.col("n"), percent))
              .select("doc_id", "n"))
     sets = materialize(docs.select("doc_id", "text").join(maybe, "doc_id")
