@@ -20,6 +20,7 @@ everything reachable by links. The result is exact, with no bound on group sizes
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 
@@ -108,30 +109,47 @@ def _lacking(n: Column, percent: int) -> Column:
     return F.floor(n * (100 - percent) / 100 + 1e-9).cast("int")
 
 
-def _candidates(docs: DataFrame, prints: DataFrame, size: int, percent: int) -> DataFrame:
-    """Sets that may have a partner: doc_id, n, own and shared n-grams, rarest first.
+def _stored(table: DataFrame) -> DataFrame:
+    """Store a table, then let Spark delete the shuffle files that led to it.
 
-    ``own`` counts the n-grams that no other candidate holds.
+    Spark deletes them once the driver's garbage collector finds their tables unused. That can
+    take half an hour by itself, in which the files of finished steps would pile up.
     """
+    table = materialize(table)
+    gc.collect()
+    table.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
+def _screened(prints: DataFrame, percent: int) -> DataFrame:
+    """doc_id and size of one document for each set that may have a partner."""
     # An n-gram is single when all documents that hold it have the same set.
     single = (prints.select("d1", F.explode("some").alias("gram")).groupBy("gram")
               .agg(F.min("d1").alias("d1"), F.max("d1").alias("last")).where("d1 = last")
               .groupBy("d1").agg(F.count("*").alias("single")))
-    maybe = (prints.where("n > 0").groupBy("d1", "d2")
+    return (prints.where("n > 0").groupBy("d1", "d2")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
              .join(single, "d1", "left")
              .where(F.coalesce("single", F.lit(0)) <= _lacking(F.col("n"), percent))
              .select("doc_id", "n"))
-    sets = materialize(docs.select("doc_id", "text").join(maybe, "doc_id")
-                       .dropDuplicates(["doc_id"])
-                       .select("doc_id", "n", _all_ngrams("text", size).alias("grams")))
+
+
+def _ngrams_of(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    return (docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+            .select("doc_id", "n", _all_ngrams("text", size).alias("grams")))
+
+
+def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets that may still have a partner: doc_id, n, own and shared n-grams, rarest first.
+
+    ``own`` counts the n-grams that no other of these sets holds.
+    """
     grams = sets.select("doc_id", "n", F.explode("grams").alias("gram"))
     held = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    return materialize(
-        grams.join(held, "gram").groupBy("doc_id", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
-        .withColumn("own", F.col("n") - F.size("shared"))
-        .where(F.col("own") <= _lacking(F.col("n"), percent)))
+    return (grams.join(held, "gram").groupBy("doc_id", "n")
+            .agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
+            .withColumn("own", F.col("n") - F.size("shared"))
+            .where(F.col("own") <= _lacking(F.col("n"), percent)))
 
 
 def _entries(sets: DataFrame, percent: int) -> DataFrame:
@@ -201,7 +219,8 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
     """
     prints = materialize(docs.select("doc_id", _fingerprints("text", size).alias("p"))
                          .select("doc_id", "p.*"))
-    sets = _candidates(docs, prints, size, percent)
+    sets = _stored(_ngrams_of(docs, _stored(_screened(prints, percent)), size))
+    sets = _stored(_with_partners(sets, percent))
     groups = components(_similar_pairs(sets, percent))
     classes = (prints.where("n > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("node"))
                .join(groups, "node", "left")
