@@ -14,8 +14,9 @@ everything reachable by links. The result is exact, with no bound on group sizes
    frequent n-gram alone says little there; long sets, whose pairs would be many, index them
    alone as well (and short sets of nearly that length do both).
 4. In every index entry all sets are first compared with the one that has the fewest n-grams
-   of its own. Sets that link with it are connected already; only the others are compared
-   further. So a large group of copies needs about as many comparisons as it has members.
+   of its own, and groups are formed from the links found. Only sets of different groups are
+   compared further. So a large group of copies needs about as many comparisons as it has
+   members.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def _screened(prints: DataFrame, percent: int) -> DataFrame:
 
 
 def _ngrams_of(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    return (docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    return (docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
             .select("doc_id", "n", _all_ngrams("text", size).alias("grams")))
 
 
@@ -146,7 +147,7 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     """
     grams = sets.select("doc_id", "n", F.explode("grams").alias("gram"))
     held = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    return (grams.join(held, "gram").groupBy("doc_id", "n")
+    return (grams.join(held.hint("shuffle_hash"), "gram").groupBy("doc_id", "n")
             .agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
             .withColumn("own", F.col("n") - F.size("shared"))
             .where(F.col("own") <= _lacking(F.col("n"), percent)))
@@ -197,19 +198,24 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     first = materialize(_links(met.where((F.col("a.doc_id") != F.col("b.doc_id"))
                                          & _possible(percent)).select(*ids).distinct(),
                                sets, percent))
-    # Members not linked with their entry's centre meet all others but the centre.
+    groups = materialize(components(first))
+    group = lambda side: groups.select(F.col("node").alias(f"node_{side}"),
+                                       F.col("component").alias(f"group_{side}"))
+    # Members outside their centre's group meet all members of other groups but the centre.
     rest = (met.where("size > 2 and a.doc_id <> b.doc_id")
-            .join(first.select(F.col("a").alias("from"), F.col("b").alias("to"),
-                               F.lit(True).alias("linked")),
-                  (F.col("a.doc_id") == F.col("from")) & (F.col("b.doc_id") == F.col("to")), "left")
-            .select("key", "a", F.coalesce("linked", F.lit(False)).alias("linked")))
-    loose = rest.where("not linked").select("key", "a")
-    others = rest.select("key", F.col("a").alias("b"), "linked")
+            .join(group("a"), F.col("a.doc_id") == F.col("node_a"), "left")
+            .join(group("b"), F.col("b.doc_id") == F.col("node_b"), "left")
+            .select("key", "a", F.coalesce("group_a", "a.doc_id").alias("group_a"),
+                    F.coalesce("group_b", "b.doc_id").alias("centre")))
+    loose = rest.where("group_a <> centre").drop("centre")
+    others = rest.select("key", F.col("a").alias("b"), F.col("group_a").alias("group_b"),
+                         (F.col("group_a") == F.col("centre")).alias("central"))
     second = (loose.join(others, "key")
-              .where((F.col("a.doc_id") != F.col("b.doc_id"))
-                     & (F.col("linked") | (F.col("a.doc_id") < F.col("b.doc_id")))
+              .where((F.col("group_a") != F.col("group_b"))
+                     & (F.col("central") | (F.col("a.doc_id") < F.col("b.doc_id")))
                      & _possible(percent)).select(*ids).distinct())
-    return first.unionByName(_links(second, sets, percent))
+    return (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            .unionByName(_links(second, sets, percent)))
 
 
 def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
