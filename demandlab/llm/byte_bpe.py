@@ -27,9 +27,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Encoded pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 # Pairs of tokens whose check it remembers.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

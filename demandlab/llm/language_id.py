@@ -23,7 +23,7 @@ from demandlab.llm.samples import labelled_sample, remainder
 
 ORDER = 3                   # longest context, in bytes
 UNKNOWN = "und"             # language of texts without a letter
-BLOCK_BYTES = 1 << 20       # texts are scored in joined blocks of about this size
+BLOCK_BYTES = 1 << 18       # texts are scored in joined blocks of about this size
 _LEAD = b"\n" * ORDER       # what precedes every text
 RESULT = "struct<lang:string,score:double,bits_per_byte:double>"
 

@@ -38,7 +38,7 @@ PERCENT = 90
 SCREEN = 6     # one in so many n-grams is counted for all documents
 RARE = 32      # n-grams held by more sets are frequent
 SHORT = 60     # sets below this size pair their frequent n-grams
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0x27D4EB2F165667C5, 0xD6E8FEB86659FD93], np.uint64)
 
