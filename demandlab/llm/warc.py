@@ -24,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlab.plans.storage import has_partitions
 from demandlab.session import work_dir
 
 CHUNK_CHARS = 1 << 16
 _BORDER = "\r\n\r\n"
 _VERSION = "WARC/1.1\r\nWARC-Warcinfo-ID: "
+_CHUNKS = ("page_id bigint, chunk int, chunked boolean, record_type string, digest string, "
+           "refers_to bigint, full_size bigint, data binary")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -97,10 +100,12 @@ def write_archive(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of an archive: page_id, chunk, record_type, header fields and data."""
+    if not has_partitions(spark, path, "chunked"):  # an archive without records
+        return spark.createDataFrame([], _CHUNKS)
     stored = spark.read.schema("value string, chunked boolean")
     line = (stored.text(path).where(F.col("value").startswith("WARC-Warcinfo-ID: "))
             .select("value").first())
-    border = f"{_BORDER}{_VERSION}{line[0].split(': ')[1]}" if line else _BORDER
+    border = f"{_BORDER}{_VERSION}{line[0].split(': ')[1]}"
     records = spark.read.schema("value string, chunked boolean").text(path, lineSep=border)
     head = F.substring_index("value", _BORDER, 1)
     field = lambda name: F.nullif(F.regexp_extract("head", rf"\r\n{name}: ([^\r]*)", 1), F.lit(""))
