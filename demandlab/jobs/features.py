@@ -26,17 +26,17 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fp.build_features(ridership(spark, data_dir))
 
 
-def tagged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_panel(spark: SparkSession, data_dir: str, lags=(28,)) -> DataFrame:
     """The feature panel with its split column."""
-    return fp.tag_splits(fp.build_features(ridership(spark, data_dir)))
+    return fp.tag_splits(fp.build_features(ridership(spark, data_dir), lags))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_panel(spark, data_dir).where(F.col("split") == "train")
+    return tagged_panel(spark, data_dir, ()).where(F.col("split") == "train")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fp.split_summary(tagged_panel(spark, data_dir))
+    return fp.split_summary(tagged_panel(spark, data_dir, ()))
 
 
 def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = tagged_panel(spark, data_dir)
+    panel = tagged_panel(spark, data_dir, ())
     profiles = encoders.profile_stats(panel.where(F.col("split") == "train"))
     return encoders.profile_encode(panel, profiles).select(*encoders.PROFILE_ENCODE_COLUMNS)
 
@@ -54,7 +54,7 @@ def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_impact_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = tagged_panel(spark, data_dir)
+    panel = tagged_panel(spark, data_dir, ())
     sens = encoders.weather_sensitivity(panel.where(F.col("split") == "train"))
     return encoders.weather_impact_encode(panel, sens).select(*encoders.WEATHER_IMPACT_COLUMNS)
 
@@ -64,7 +64,7 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonality_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = tagged_panel(spark, data_dir)
+    panel = tagged_panel(spark, data_dir, ())
     index = encoders.seasonal_index(panel.where(F.col("split") == "train"))
     return encoders.seasonality_encode(panel, index).select(*encoders.SEASONALITY_COLUMNS)
 
@@ -78,7 +78,7 @@ def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per split of the train weekday profile used as the prediction."""
-    panel = tagged_panel(spark, data_dir).where(F.col("split").isNotNull())
+    panel = tagged_panel(spark, data_dir, ()).where(F.col("split").isNotNull())
     profiles = encoders.profile_stats(panel.where(F.col("split") == "train"))
     encoded = encoders.profile_encode(panel, profiles)
     y = F.col("cantidad").cast("double")

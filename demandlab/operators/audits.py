@@ -73,7 +73,8 @@ def series_gap_audit(clean: DataFrame) -> DataFrame:
 def late_arrival_profile(raw: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per UTC delivery day: rows, rows more than ``late_after_days`` late, max delay."""
     typed = raw.select(parse_service_day(F.col("fecha")).alias("fecha"),
-                       F.to_date("recibido_en").alias("received_day"))
+                       F.date_from_unix_date(F.floor(F.unix_micros("recibido_en") / 86_400_000_000)
+                                             .cast("int")).alias("received_day"))
     delay = F.datediff("received_day", "fecha")
     return (typed.where(F.col("fecha").isNotNull())
             .groupBy("received_day")

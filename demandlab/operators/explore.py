@@ -182,9 +182,10 @@ def demand_histogram(series: DataFrame, municipio: str = ALL_MUNICIPIOS,
     The step is the smallest 1, 2 or 5 x 10^k with (max - min) / step < max_bins.
     """
     rows = series if municipio == ALL_MUNICIPIOS else series.where(F.col("municipio") == municipio)
-    if date_from is not None and date_to is not None:
-        rows = rows.where(F.col("period").between(F.lit(date_from).cast("date"),
-                                                  F.lit(date_to).cast("date")))
+    if date_from is not None:
+        rows = rows.where(F.col("period") >= F.lit(date_from).cast("date"))
+    if date_to is not None:
+        rows = rows.where(F.col("period") <= F.lit(date_to).cast("date"))
     x = F.col("total").cast("double")
     # One scalar subquery yields both the step and the first bin's start.
     params = (rows.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))

@@ -82,7 +82,7 @@ def _history_stats(history: F.Column, lags, windows) -> dict:
     return out
 
 
-def add_series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str = "cantidad",
+def series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str = "cantidad",
                         keys=SERIES_KEY, copy_block: int = COPY_BLOCK) -> DataFrame:
     """Row lags and trailing means that stay balanced when one row is delivered many times.
 
@@ -93,10 +93,9 @@ def add_series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: st
        combined aggregate, so even a third of the table in copies of one row
        is reduced on every mapper before the shuffle);
     2. the series window runs over distinct rows only (bounded by calendar
-       days x versions of a day). Where the row and its previous ``depth``
-       distinct rows were each delivered once, plain offset windows give the
-       answer; elsewhere the previous rows are expanded by their
-       multiplicities into the values of the previous ``depth`` positions;
+       days x versions of a day) and lists the previous ``depth`` of them,
+       which their multiplicities expand into the values of the previous
+       ``depth`` positions;
     3. the first ``depth`` copies of a row get their exact lags from that
        history; any further copies all see ``depth`` copies of their own
        value, so they are produced in blocks of ``copy_block`` rows spread
@@ -108,25 +107,18 @@ def add_series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: st
     value = F.col(target).cast("double")
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     w = series_window(keys, target, cols)
-    single = F.max("_m").over(w.rowsBetween(-depth, 0)) == 1
-    plain = {f"lag_{k}": F.lag(value, k).over(w) for k in lags}
-    plain.update({f"roll_{n}": F.avg(value).over(w.rowsBetween(-n, -1)) for n in windows})
     entry = F.struct(value.alias("v"), F.col("_m").alias("m"))
-    earlier = F.array(*[F.lag(entry, i).over(w) for i in range(depth, 0, -1)])
-    staged = collapsed.withColumns({"_single": single, "_prev": earlier,
-                                    **{f"_plain_{c}": e for c, e in plain.items()}})
+    staged = collapsed.withColumn("_prev", F.collect_list(entry).over(w.rowsBetween(-depth, -1)))
 
     expanded = F.flatten(F.transform(
-        F.filter(F.col("_prev"), lambda e: e.isNotNull()),
-        lambda e: F.array_repeat(e["v"], F.least(e["m"], F.lit(depth)).cast("int"))))
+        "_prev", lambda e: F.array_repeat(e["v"], F.least(e["m"], F.lit(depth)).cast("int"))))
     hist = F.when(F.size(expanded) > depth,
                   F.slice(expanded, F.size(expanded) - depth + 1, depth)).otherwise(expanded)
     head_count = F.least(F.col("_m"), F.lit(depth))
     head = staged.select("*", F.explode(F.sequence(F.lit(0), head_count - 1)).alias("_j"))
     history = F.concat(hist, F.array_repeat(value, F.col("_j").cast("int")))
     exact = _history_stats(history, lags, windows)
-    head = head.select(*cols, *[F.when(F.col("_single"), F.col(f"_plain_{c}"))
-                                .otherwise(e).alias(c) for c, e in exact.items()])
+    head = head.select(*cols, *[e.alias(c) for c, e in exact.items()])
 
     rest = F.col("_m") - depth
     blocks = F.ceil(rest / F.lit(copy_block)).cast("int")
@@ -143,28 +135,6 @@ def add_series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: st
     return out.withColumns({f"has_lag_{k}": F.col(f"lag_{k}").isNull().cast("int") for k in lags})
 
 
-HOT_DAY_ROWS = 1000
-
-
-def series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str = "cantidad",
-                    keys=SERIES_KEY, hot_day_rows: int = HOT_DAY_ROWS) -> DataFrame:
-    """Lags and trailing means, with the plan chosen from the data's repetition.
-
-    A cheap aggregate (partial counts of (series, day) keys) finds the largest
-    number of rows any series holds for one day. When it stays within
-    ``hot_day_rows`` a series' window partition is bounded by its calendar
-    span and plain offset windows (one shuffle) are used; otherwise the
-    copy-collapsing plan of ``add_series_features`` keeps heavily repeated
-    rows from landing in one task. Both plans give the same rows.
-    """
-    peak = (df.groupBy(*keys, "fecha").agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.max("n")).first()[0] or 0)
-    if peak > hot_day_rows:
-        return add_series_features(df, lags, windows, target, keys)
-    out = add_row_lags(df, lags, target, keys) if lags else df
-    return add_trailing_means(out, windows, target, keys) if windows else out
-
-
 LAG_COLUMNS = ("linea", "municipio", "fecha", "recibido_en", "cantidad",
                "lag_1", "has_lag_1", "lag_7", "has_lag_7", "lag_28", "has_lag_28")
 ROLLING_COLUMNS = ("linea", "municipio", "fecha", "recibido_en", "cantidad", "roll_7", "roll_28")

@@ -27,6 +27,11 @@ VIEWS = {
     "line_municipalities": explore.line_municipalities,
     "default_attributes": explore.default_attributes,
 }
+# Views of the stored municipality series.
+SERIES_VIEWS = {
+    "dashboard_timeline": explore.dashboard_timeline,
+    "demand_histogram": explore.demand_histogram,
+}
 
 
 def refresh_views(spark: SparkSession, ridership: DataFrame, output_dir: str) -> DataFrame:
@@ -37,16 +42,24 @@ def refresh_views(spark: SparkSession, ridership: DataFrame, output_dir: str) ->
     aggregate per view. Returns one row per stored table with its row count.
     """
     panel_path = f"{output_dir}/clean_panel"
-    clean_panel(ridership).write.mode("overwrite").partitionBy("anio").parquet(panel_path)
+    # A year's rows meet in a few tasks, or every task would write a file for every year.
+    panel = clean_panel(ridership).repartitionByRange("fecha")
+    panel.write.mode("overwrite").partitionBy("anio").parquet(panel_path)
     panel = spark.read.parquet(panel_path)
     stored = [("clean_panel", panel_path)]
     for name, view in VIEWS.items():
         path = f"{output_dir}/{name}"
         view(panel).write.mode("overwrite").parquet(path)
         stored.append((name, path))
-    timeline = explore.dashboard_timeline(spark.read.parquet(f"{output_dir}/municipio_series"))
-    timeline.write.mode("overwrite").parquet(f"{output_dir}/dashboard_timeline")
-    stored.append(("dashboard_timeline", f"{output_dir}/dashboard_timeline"))
+    series = spark.read.parquet(f"{output_dir}/municipio_series")
+    for name, view in SERIES_VIEWS.items():
+        path = f"{output_dir}/{name}"
+        view(series).write.mode("overwrite").parquet(path)
+        stored.append((name, path))
+    # Pick-lists also offer names that occur only in rows left out of the panel.
+    options = f"{output_dir}/distinct_options"
+    explore.distinct_options(ridership).write.mode("overwrite").parquet(options)
+    stored.append(("distinct_options", options))
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("view"), "rows", F.lit(path).alias("path"))
              for name, path in stored]

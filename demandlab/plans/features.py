@@ -30,11 +30,13 @@ def build_features(ridership: DataFrame, lags=(28,)) -> DataFrame:
     """Model-ready rows: complete weather, keyed, row lags, then known target only.
 
     Lags are taken before rows with a null target are dropped, so such rows
-    still occupy their place in the series order.
+    still occupy their place in the series order. Without ``lags`` the panel
+    has no lag columns and no series is sorted.
     """
     rows = keyed_rows(with_service_day(ridership.where(all_present(ridership, WEATHER_COLUMNS))))
-    lagged = series_features(rows, lags).where(F.col("cantidad").isNotNull())
-    return add_model_calendar(lagged).select(*FEATURE_PANEL_COLUMNS)
+    lagged = series_features(rows, lags) if lags else rows
+    columns = [c for c in FEATURE_PANEL_COLUMNS if lags or "lag_" not in c]
+    return add_model_calendar(lagged.where(F.col("cantidad").isNotNull())).select(*columns)
 
 
 def split_cuts(features: DataFrame, fractions=SPLIT_FRACTIONS) -> F.Column:

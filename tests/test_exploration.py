@@ -46,7 +46,7 @@ def test_refresh_stores_every_view(spark, small_dir, tmp_path):
     assert got["clean_panel"] == jobs.ingest_daily_counts(spark, small_dir).count()
     assert got["top_lines"] == jobs.top_lines(spark, small_dir).count()
     assert got["municipio_series"] == jobs.municipio_series(spark, small_dir).count()
-    assert len(got) == 19
+    assert len(got) == 21
 
 
 def test_ingest_writes_panel_and_reports_counts(spark, odd_dir, tmp_path):

@@ -158,7 +158,7 @@ def test_copy_safe_series_features_equal_plain_windows(spark, odd_dir):
     cols = ["linea", "municipio", "fecha", "recibido_en", "cantidad", "lag_1", "lag_7", "lag_28",
             "has_lag_28", "roll_7", "roll_28"]
     plain = series.add_trailing_means(series.add_row_lags(rows))
-    safe = series.add_series_features(rows, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS)
+    safe = series.series_features(rows, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS)
     assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)
 
 
@@ -170,16 +170,6 @@ def test_heavily_repeated_rows_keep_exact_lags(spark):
                                            "recibido_en timestamp, lote string, cantidad bigint")
     cols = ["fecha", "recibido_en", "cantidad", "lag_1", "lag_7", "lag_28", "roll_7", "roll_28"]
     plain = series.add_trailing_means(series.add_row_lags(df))
-    safe = series.add_series_features(df, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS, copy_block=4)
+    safe = series.series_features(df, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS, copy_block=4)
     assert safe.count() == df.count()
     assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)
-
-
-def test_hot_days_switch_to_the_copy_safe_plan(spark):
-    rows = [("L", "m", dt.date(2024, 1, 1 + i % 3), dt.datetime(2024, 2, 1), "b", i % 5) for i in range(40)]
-    df = spark.createDataFrame(rows, "linea string, municipio string, fecha date, "
-                                     "recibido_en timestamp, lote string, cantidad bigint")
-    cols = ["fecha", "cantidad", "lag_1", "lag_7", "lag_28", "roll_7"]
-    low = series.series_features(df, series.DEFAULT_LAGS, (7,), hot_day_rows=5)
-    high = series.series_features(df, series.DEFAULT_LAGS, (7,), hot_day_rows=1000)
-    assert _sorted_rows(low, cols) == _sorted_rows(high, cols)

@@ -145,3 +145,14 @@ def test_approximate_aggregates_within_bounds(spark, odd_dir):
 def test_gaps_and_as_of_match_duckdb(spark, odd_dir):
     assert_same(jobs.series_gap_audit(spark, odd_dir), duck(odd_dir), audits.SERIES_GAP_AUDIT_SQL)
     assert_same(jobs.panel_as_of(spark, odd_dir), duck(odd_dir), merge.PANEL_AS_OF_SQL)
+
+
+def test_late_arrivals_count_utc_days_in_any_session_zone(spark, small_dir):
+    raw = ridership(spark, small_dir)
+    rows = lambda: sorted(map(tuple, audits.late_arrival_profile(raw).collect()))
+    want = rows()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert rows() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
