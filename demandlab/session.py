@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every demandlab job relies on: UTC day boundaries, adaptive query
 # execution (coalescing, skew-join splitting) and Arrow transfer for the few
@@ -70,12 +70,14 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def materialize(df):
-    """Write ``df`` below the shared checkpoint folder and continue from the stored copy.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and continue from that copy.
 
     Used before a table is read many times (fitting passes, model training):
     the lineage is cut, and a lost executor re-reads stored files instead of
-    recomputing the whole plan.
+    recomputing the whole plan. Unlike ``DataFrame.checkpoint``, this computes
+    the table once, compresses it, and lets later steps read single columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
