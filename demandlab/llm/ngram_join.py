@@ -13,10 +13,14 @@ everything reachable by links. The result is exact, with no bound on group sizes
    n-grams are indexed alone. In short sets frequent ones are indexed as pairs, since a
    frequent n-gram alone says little there; long sets, whose pairs would be many, index them
    alone as well (and short sets of nearly that length do both).
-4. In every index entry all sets are first compared with the one that has the fewest n-grams
-   of its own, and groups are formed from the links found. Only sets of different groups are
-   compared further. So a large group of copies needs about as many comparisons as it has
+4. In every index entry all sets are first compared with its centre, the one that has the fewest
+   n-grams of its own, and groups are formed from the links found. Only sets of different groups
+   are compared further. So a large group of copies needs about as many comparisons as it has
    members.
+5. A set that is not similar to the centre can only have partners that differ from the centre in
+   a common n-gram: if there is none, the centre lies between the two and is nearer to each than
+   they are to each other. In entries of frequent n-grams such sets therefore meet by the
+   n-grams that they have added to the centre or left out of it, again only the first few.
 """
 
 from __future__ import annotations
@@ -186,6 +190,26 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Where members of an index entry meet: its centre and an n-gram that only one of both holds.
+
+    N-grams that a member has added come first, rarest first, then those it lacks, the most common
+    first. Partners differ in at most ``(100 - percent) / percent`` of a set's size, so the first
+    common difference is no later than that. What only the centre holds, all others lack; it
+    counts as one n-gram at the end.
+    """
+    loose = members.where("not central").select("centre").distinct()
+    grams = F.transform("shared", lambda s: s["gram"])
+    own = F.when(F.col("own") > 0, F.array(F.lit(0).cast("long"))).otherwise(F.slice(grams, 1, 0))
+    most = F.floor(F.col("a.n") * (100 - percent) / percent + 1e-9).cast("int") - F.col("a.own")
+    differ = F.concat(F.array_except("grams", "held"), F.reverse(F.array_except("held", "grams")), "rest")
+    return (members.join(loose, "centre", "left_semi")
+            .join(sets.select(F.col("doc_id").alias("centre"), grams.alias("held"), own.alias("rest")), "centre")
+            .join(sets.select("doc_id", grams.alias("grams")), F.col("a.doc_id") == F.col("doc_id"))
+            .select(F.col("centre").alias("place"), "a", "group", "central",
+                    F.explode(F.slice(differ, F.lit(1), most + 1)).alias("gram")))
+
+
 def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar sets."""
     entries = _entries(sets, percent)
@@ -201,18 +225,23 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     groups = materialize(components(first))
     group = lambda side: groups.select(F.col("node").alias(f"node_{side}"),
                                        F.col("component").alias(f"group_{side}"))
+    members = (met.where("size > 2 and a.doc_id <> b.doc_id")
+               .join(group("a"), F.col("a.doc_id") == F.col("node_a"), "left")
+               .join(group("b"), F.col("b.doc_id") == F.col("node_b"), "left")
+               .withColumn("group", F.coalesce("group_a", "a.doc_id"))
+               .withColumn("central", F.col("group") == F.coalesce("group_b", "b.doc_id"))
+               .select("key", "size", "a", "group", "central", F.col("b.doc_id").alias("centre")))
+    frequent = members.where(F.col("size") > RARE).drop("key", "size").distinct()
+    met = materialize(
+        members.where(F.col("size") <= RARE)
+        .select(F.col("key").alias("place"), F.lit(0).cast("long").alias("gram"), "a", "group", "central")
+        .unionByName(_differences(frequent, sets, percent)))
     # Members outside their centre's group meet all members of other groups but the centre.
-    rest = (met.where("size > 2 and a.doc_id <> b.doc_id")
-            .join(group("a"), F.col("a.doc_id") == F.col("node_a"), "left")
-            .join(group("b"), F.col("b.doc_id") == F.col("node_b"), "left")
-            .select("key", "a", F.coalesce("group_a", "a.doc_id").alias("group_a"),
-                    F.coalesce("group_b", "b.doc_id").alias("centre")))
-    loose = rest.where("group_a <> centre").drop("centre")
-    others = rest.select("key", F.col("a").alias("b"), F.col("group_a").alias("group_b"),
-                         (F.col("group_a") == F.col("centre")).alias("central"))
-    second = (loose.join(others, "key")
-              .where((F.col("group_a") != F.col("group_b"))
-                     & (F.col("central") | (F.col("a.doc_id") < F.col("b.doc_id")))
+    others = met.select("place", "gram", F.col("a").alias("b"), F.col("group").alias("group_b"),
+                        F.col("central").alias("central_b"))
+    second = (met.where("not central").drop("central").join(others, ["place", "gram"])
+              .where((F.col("group") != F.col("group_b"))
+                     & (F.col("central_b") | (F.col("a.doc_id") < F.col("b.doc_id")))
                      & _possible(percent)).select(*ids).distinct())
     return (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             .unionByName(_links(second, sets, percent)))

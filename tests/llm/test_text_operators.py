@@ -153,6 +153,10 @@ def test_similar_groups_equal_comparing_all_pairs(spark):
             for _ in range(draw.randint(0, 4)):
                 copy[draw.randrange(size)] = word()
             texts.append(" ".join(copy))
+        for _ in range(3):  # near each other, but not near the original
+            copy[size // 2:size // 2 + size // 8 + 1] = [f"w{n}" for n in range(size // 8 + 1)]
+            texts.append(" ".join(copy))
+            copy[0] = word()
     rows = {r.doc_id: r for r in similar_documents(documents(spark, texts)).collect()}
     groups, sizes = grouped(texts)
     assert [rows[i].component_id for i in range(len(texts))] == groups
