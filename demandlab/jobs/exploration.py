@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.jobs.common import clean, ridership
 from demandlab.operators import explore
-
-
-def ingest_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean daily panel every exploration job reads."""
-    return clean(spark, data_dir)
+from demandlab.plans.ingest import ingest
+from demandlab.session import table_path, work_dir
+
+
+def ingest_daily_counts(spark: SparkSession, data_dir: str,
+                        output_path: str | None = None) -> DataFrame:
+    """Store the clean daily panel every exploration job reads, log row counts, return the table."""
+    path = output_path or work_dir(spark, "clean_panel")
+    counts = ingest(spark, table_path(data_dir, "ridership"), path)
+    logging.getLogger(__name__).info("clean panel %s: %s", path, counts)
+    schema = clean(spark, data_dir).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

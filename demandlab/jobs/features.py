@@ -11,7 +11,7 @@ from demandlab.operators import encoders, series
 from demandlab.operators.preprocess import (
     CATEGORICAL_FEATURE, WINSORIZE_COLUMNS, Preprocessing, apply_clip, fit_preprocessing)
 from demandlab.plans import features as fp
-from demandlab.session import materialize
+from demandlab.session import materialize, work_dir
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fp.build_features(ridership(spark, data_dir))
+    """Store the feature panel for training and return the stored table."""
+    return materialize(fp.build_features(ridership(spark, data_dir)))
 
 
 def tagged_panel(spark: SparkSession, data_dir: str, lags=(28,)) -> DataFrame:
@@ -36,7 +37,8 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fp.split_summary(tagged_panel(spark, data_dir, ()))
+    """Store the feature panel with every row's split for later jobs; return the size of each split."""
+    return fp.split_summary(materialize(tagged_panel(spark, data_dir)))
 
 
 def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,9 @@ def one_hot_municipio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every stage on training rows, save the stages for scoring, and apply them to all rows."""
     panel, state = fitted_preprocessing(spark, data_dir)
+    state.save(spark, work_dir(spark, "preprocessing"))
     return state.apply(panel).select(
         "fecha", "linea", "municipio", "recibido_en", "split", "features",
         F.col("cantidad").cast("double").alias("label"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 SEED = 42
@@ -51,17 +52,26 @@ def best_round(curve: list[float], patience: int = 50) -> int:
     return max(best_at, 1)
 
 
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The boosted model as it stood after its first ``rounds`` trees."""
+    java, gateway = model._java_obj, SparkContext._active_spark_context._gateway
+    ml = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(ml.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(list(java.trees())[:rounds], model.treeWeights)):
+        trees[i], weights[i] = tree, float(weight)
+    kept = GBTRegressionModel(ml.GBTRegressionModel(java.uid(), trees, weights, model.numFeatures))
+    return kept.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
 def fit_with_early_stop(train: DataFrame, valid: DataFrame, patience: int = 50, **overrides):
     """Fit the full round budget, read the validation curve, keep the best round count.
 
     MLlib boosting has no patience rule, so the curve comes from
-    ``evaluateEachIteration`` and the model is refit with the chosen number of
-    rounds (same seed, so the first rounds are the same trees).
+    ``evaluateEachIteration`` and the trees after the best round are left out.
     """
     estimator = early_stop_boosting(**overrides)
     model = estimator.fit(train)
     curve = [math.sqrt(x) for x in model.evaluateEachIteration(valid, "squared")]
     rounds = best_round(curve, patience)
-    if rounds < estimator.getMaxIter():
-        model = early_stop_boosting(**{**overrides, "maxIter": rounds}).fit(train)
-    return model, rounds
+    return first_rounds(model, rounds), rounds

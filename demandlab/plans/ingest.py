@@ -21,8 +21,9 @@ def ingest(spark: SparkSession, source: str, output_path: str, fmt: str = "parqu
     """Read delivered files with the declared schema, write the clean panel, report counts.
 
     The panel is partitioned by service year so that later jobs reading a
-    date range prune whole folders.
+    date range prune whole folders. ``output_path`` must not exist yet.
     """
     raw = read_ridership(spark, source, fmt)
-    clean_panel(raw).write.mode("overwrite").partitionBy("anio").parquet(output_path)
+    # Rows of a year meet in as few files as their size needs.
+    clean_panel(raw).hint("rebalance", F.col("anio")).write.partitionBy("anio").parquet(output_path)
     return ingest_counts(raw).first().asDict()

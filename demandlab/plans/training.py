@@ -54,13 +54,15 @@ METADATA_SCHEMA = T.StructType([
 
 
 def bundle_root(spark: SparkSession, data_dir: str) -> str:
-    """Bundle folder for a data folder: keyed by the ridership file's path, size and time."""
+    """Bundle folder for a data folder: keyed by path, size and time of every ridership file."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "ridership"))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    key = (f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
-           f"|layout{BUNDLE_LAYOUT}")
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    key = "\n".join([*sorted(found), f"layout{BUNDLE_LAYOUT}"])
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/demandlab/bundles/{digest}"
 

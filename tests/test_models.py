@@ -143,3 +143,26 @@ def test_early_stop_keeps_the_best_round_count(bundle):
     model, rounds = fit_with_early_stop(train, valid, patience=3, maxIter=12, maxDepth=3)
     assert 1 <= rounds <= 12
     assert model.getNumTrees == rounds
+
+
+def test_first_rounds_equal_a_shorter_fit(bundle, tmp_path):
+    from pyspark.ml.regression import GBTRegressionModel
+
+    from demandlab.models.trees import early_stop_boosting, first_rounds
+    train = bundle.prepared().where(F.col("split") == "train")
+    kept = first_rounds(early_stop_boosting(maxIter=5, maxDepth=3, stepSize=0.3).fit(train), 2)
+    kept.save(str(tmp_path / "kept"))
+    short = early_stop_boosting(maxIter=2, maxDepth=3, stepSize=0.3).fit(train)
+    total = lambda model: model.transform(train).agg(F.sum("prediccion")).first()[0]
+    expected = pytest.approx(total(short))
+    assert total(kept) == expected
+    assert total(GBTRegressionModel.load(str(tmp_path / "kept"))) == expected
+
+
+def test_a_changed_nested_file_gives_a_new_bundle(spark, tmp_path):
+    rows = spark.range(3)
+    rows.write.parquet(str(tmp_path / "ridership.parquet/anio=2024"))
+    before = training.bundle_root(spark, str(tmp_path))
+    assert training.bundle_root(spark, str(tmp_path)) == before
+    rows.write.mode("append").parquet(str(tmp_path / "ridership.parquet/anio=2024"))
+    assert training.bundle_root(spark, str(tmp_path)) != before
