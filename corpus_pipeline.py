@@ -25,8 +25,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near copies."""
-    return drop_similar(docs)
+    """One document, that with the smallest id, of every group of near copies.
+
+    Near copies share 80 % of their five-word sequences, so one changed word in fifty is allowed.
+    """
+    return drop_similar(docs, size=5, percent=80)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

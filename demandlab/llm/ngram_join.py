@@ -6,8 +6,9 @@ everything reachable by links. The result is exact, with no bound on group sizes
 
 1. Equal sets are one class, found by a 128-bit digest.
 2. A set may lack at most ``(100 - percent) %`` of its n-grams in a partner. Sets with more
-   n-grams that no other set holds have no partner. A sixth of all n-grams, chosen by hash,
-   shows that for nearly all documents without copies; the rest are counted in full.
+   n-grams that no other set holds have no partner. A part of all n-grams, chosen by hash and
+   larger than the share that may lack (a sixth at 90 %, a third at 80 %), shows that for nearly
+   all documents without copies; the rest are counted in full.
 3. N-grams are ordered by how many sets hold them, rarest first. Partners share one of the
    first ``lacking + 1`` n-grams in that order, and two of the first ``lacking + 2``. Rare
    n-grams are indexed alone. In short sets frequent ones are indexed as pairs, since a
@@ -39,7 +40,6 @@ from demandlab.session import materialize
 
 WORDS = 3
 PERCENT = 90
-SCREEN = 6     # one in so many n-grams is counted for all documents
 RARE = 32      # n-grams held by more sets are frequent
 SHORT = 60     # sets below this size pair their frequent n-grams
 _REMEMBERED = 300_000
@@ -75,8 +75,10 @@ _HASHES = _WordHashes()
 PRINT = "struct<n:int,d1:bigint,d2:bigint,some:array<bigint>>"
 
 
-def _fingerprints(text: Column | str, size: int) -> Column:
+def _fingerprints(text: Column | str, size: int, percent: int) -> Column:
     """Set size, digest, and the n-grams that take part in the screening."""
+    # One n-gram in so many: about 1.7 times as many as a set may lack in a partner.
+    screen = max(1, 60 // max(1, 100 - percent))
 
     @F.arrow_udf(PRINT)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +88,7 @@ def _fingerprints(text: Column | str, size: int) -> Column:
                 grams = _HASHES.ngrams(text.as_py() or "", size)
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                some.append(grams[grams % SCREEN == 0])
+                some.append(grams[grams % screen == 0])
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             ends = np.cumsum([0, *map(len, some)])
             yield pa.StructArray.from_arrays(
@@ -252,7 +254,7 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
 
     ``docs`` has doc_id (unique) and text. component_id is the smallest doc_id of the group.
     """
-    prints = materialize(docs.select("doc_id", _fingerprints("text", size).alias("p"))
+    prints = materialize(docs.select("doc_id", _fingerprints("text", size, percent).alias("p"))
                          .select("doc_id", "p.*"))
     sets = _stored(_ngrams_of(docs, _stored(_screened(prints, percent)), size))
     sets = _stored(_with_partners(sets, percent))

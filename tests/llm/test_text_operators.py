@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from demandlab.llm import byte_bpe, language_id, license_scan, secret_scan, toxicity
 from demandlab.llm.decontamination import drop_leaked, find_leaks
 from demandlab.llm.ngram_join import drop_similar, similar_documents
@@ -165,6 +166,13 @@ def test_similar_groups_equal_comparing_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
 
 
+def test_corpus_keeps_one_of_copies_with_a_few_changed_words(spark):
+    words = [f"w{n}" for n in range(200)]
+    changed = [f"x{n}" if n in (30, 80, 130, 180) else word for n, word in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed), " ".join(reversed(words))])
+    assert sorted(r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
 @pytest.mark.parametrize("operator", [
     secret_scan.secret_report, byte_bpe.token_digests, license_scan.scan_licenses,
     language_id.identify_languages, similar_documents,
