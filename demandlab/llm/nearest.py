@@ -11,6 +11,9 @@ vectors, in which every task keeps the nearest found for each query. Of identica
 as many as a result can hold take part, those with the smallest ids, so a vector that a third
 of all rows share costs no more than another.
 
+Queries that meet fewer vectors than a result holds, as in small tables, are then compared with
+all vectors. So every query gets ``k`` neighbours, or all there are.
+
 Vectors that are null, empty or zero, or hold a null or non-finite component, take no part;
 vectors of different length never meet. With the defaults, recall on unit vectors in 64
 dimensions with near-uniform neighbours is above 0.95.
@@ -26,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.session import materialize
+
 TABLES = 12
 PROBES = 8
 QUERY_BLOCK = 4096
@@ -70,7 +75,7 @@ class CrossPolytope:
 
 
 class QueryBlock:
-    """Queries of one length with the axes that they probe."""
+    """Queries of one length with the axes that they probe; without tables they meet all vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, tables: int, probes: int):
         self.ids, self.vectors, self.k = ids, vectors, k
@@ -79,7 +84,7 @@ class QueryBlock:
 
     def search(self, ids: np.ndarray, vectors: np.ndarray, best: dict) -> None:
         """Put the nearest of these vectors into ``best``: query place -> (distances, ids)."""
-        meets = np.zeros((len(self.ids), len(ids)), bool)
+        meets = np.full((len(self.ids), len(ids)), not self.probed)
         for table, probed in enumerate(self.probed):
             meets |= probed[:, self.hashes.axes(vectors, table)]
         for place, query in enumerate(self.vectors):
@@ -140,30 +145,41 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
             .where(F.col("place") <= k + 1).drop("place"))
     # Identical queries are searched once.
     distinct = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
-    context, passes, held = vectors.sparkSession.sparkContext, [], []
-
-    def search() -> None:
-        by_size: dict[int, list] = {}
-        for vec_id, embedding in held:
-            by_size.setdefault(len(embedding), []).append((vec_id, embedding))
-        passes.append(_searched(kept, context.broadcast({
-            size: QueryBlock(np.array([i for i, _ in rows]), np.array([v for _, v in rows], float),
-                             k + 1, tables, probes) for size, rows in by_size.items()})))
-        held.clear()
-
-    for row in distinct.toLocalIterator():
-        held.append((row["vec_id"], row["embedding"]))
-        if len(held) == block:
-            search()
-    if held or not passes:
-        search()
+    by_probe = Window.partitionBy("probe_id").orderBy("score", "vec_id")
+
+    def search(asked: DataFrame, tables: int) -> DataFrame:
+        """The k + 1 nearest vectors, the query itself among them, that each query meets."""
+        context, passes, held = vectors.sparkSession.sparkContext, [], []
+
+        def search_held() -> None:
+            by_size: dict[int, list] = {}
+            for vec_id, embedding in held:
+                by_size.setdefault(len(embedding), []).append((vec_id, embedding))
+            passes.append(_searched(kept, context.broadcast({
+                size: QueryBlock(np.array([i for i, _ in rows]),
+                                 np.array([v for _, v in rows], float), k + 1, tables, probes)
+                for size, rows in by_size.items()})))
+            held.clear()
+
+        for row in asked.select("vec_id", "embedding").toLocalIterator():
+            held.append((row["vec_id"], row["embedding"]))
+            if len(held) == block:
+                search_held()
+        if held:
+            search_held()
+        if not passes:
+            return vectors.sparkSession.createDataFrame([], _FOUND)
+        return (reduce(DataFrame.unionByName, passes)
+                .withColumn("rank", F.row_number().over(by_probe)).where(F.col("rank") <= k + 1)
+                .drop("rank"))
+
+    met = materialize(search(distinct, tables))
+    full = met.groupBy("probe_id").count().where(F.col("count") > k).select("probe_id")
+    few = distinct.join(full, distinct["vec_id"] == full["probe_id"], "left_anti")
+    found = met.join(full, "probe_id", "left_semi").unionByName(search(few, 0))
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     asked = queries.join(distinct.withColumnRenamed("vec_id", "probe_id"), "embedding").select(
         F.col("vec_id").alias("query_id"), "probe_id")
-    by_probe = Window.partitionBy("probe_id").orderBy("score", "vec_id")
-    found = (reduce(DataFrame.unionByName, passes)
-             .withColumn("rank", F.row_number().over(by_probe)).where(F.col("rank") <= k + 1)
-             .drop("rank"))
     return (asked.join(found, "probe_id").where("query_id <> vec_id")
             .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

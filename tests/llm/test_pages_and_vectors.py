@@ -64,3 +64,13 @@ def test_neighbours_have_exact_distances_and_high_recall(spark):
             assert [r.vec_id for r in got] == list(range(600, 610))
     assert hits / total >= 0.9
     assert nearest_neighbours(vectors.where("vec_id < 0"), vectors.where("vec_id < 0")).count() == 0
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    draw = np.random.default_rng(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(9, 64)))]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in range(9) for b in range(9)
+                                                       if a != b}
+    assert len(found) == 72
