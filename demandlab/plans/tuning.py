@@ -108,16 +108,15 @@ def cross_validate(train: DataFrame, settings: list[dict], parallelism: int = 8)
     return table.withColumn("rank", rank.cast("int"))
 
 
-def _poisson_count(u: F.Column, lam: float, max_k: int = 8) -> F.Column:
-    """Inverse-CDF Poisson draw from a uniform u in [0, 1)."""
-    expr = F.lit(max_k)
-    cdf, p = [], math.exp(-lam)
-    acc = 0.0
-    for k in range(max_k):
-        acc += p
-        cdf.append(acc)
-        p *= lam / (k + 1)
-    for k in reversed(range(max_k)):
+def _poisson_count(u: F.Column, lam: float) -> F.Column:
+    """Inverse-CDF Poisson draw from a uniform u in [0, 1), a multiple of 2^-30."""
+    p = math.exp(-lam)
+    cdf = [p]
+    while 1 - cdf[-1] >= 2 ** -30:  # no u lies beyond the last entry
+        p *= lam / len(cdf)
+        cdf.append(cdf[-1] + p)
+    expr = F.lit(len(cdf) - 1)
+    for k in reversed(range(len(cdf) - 1)):
         expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr)
     return expr
 

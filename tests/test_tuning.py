@@ -37,6 +37,11 @@ def test_folds_are_contiguous_date_blocks(spark):
     assert max(folds.count(k) for k in range(3)) - min(folds.count(k) for k in range(3)) <= 1
 
 
+def test_rare_large_draws_keep_their_size(spark):
+    draws = [tuning._poisson_count(F.lit(1 - tail), 1.0) for tail in (1.0, 1e-7, 2 ** -30)]
+    assert list(spark.range(1).select(*draws).first()) == [0, 10, 11]
+
+
 def test_bag_weights_are_poisson_like(spark):
     df = spark.range(20000).withColumnRenamed("id", "row_id")
     w = df.select(tuning.bag_weight(0, 0.8).alias("w")).toPandas()["w"]
