@@ -16,15 +16,11 @@ HORIZON_DAYS = 16
 TOP_TIMELINE = 10
 TOP_HEATMAP = 15
 
-# Accented letters folded to their base letter when place names are matched.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñç"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuunc"
-
 
 def place_key(name: Column) -> Column:
-    """Match key of a place name: trimmed, lower-cased, accents removed."""
+    """Match key of a place name: trimmed, lower-cased, equal whatever its accents."""
     trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
-    return F.translate(F.lower(trimmed), ACCENTED, UNACCENTED)
+    return F.collate(F.lower(trimmed), "UNICODE_AI")
 
 
 def last_service_day(clean: DataFrame) -> Column:

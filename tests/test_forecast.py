@@ -60,6 +60,13 @@ def test_table_rounds_half_to_even(spark):
     assert got == {"A": (2, 2), "B": (4, 1)}
 
 
+def test_place_names_match_whatever_their_accents(spark):
+    names = [("Győr", " gyor"), ("Tōkyō", "TOKYO"), ("Pe\u0301rez", "Pérez"), ("Ýñ", "yn"), ("Paz", "Pas")]
+    rows = spark.createDataFrame(names, "a string, b string")
+    same = rows.select((fc.place_key(rows.a) == fc.place_key(rows.b)).alias("same")).collect()
+    assert [r.same for r in same] == [True] * 4 + [False]
+
+
 def test_centroid_fallbacks(spark):
     # Made-up geocoder answers for the test.
     attrs = spark.createDataFrame([("L", "Sán X ", "P"), ("L", "zero", "P"), ("L", "nowhere", "Q")],
