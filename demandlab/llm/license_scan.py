@@ -1,13 +1,12 @@
 """License notices in texts: an exact set-similarity join against short templates.
 
 A template is found in a text when some block of consecutive words, at most a quarter longer
-than the template, holds at least ``threshold`` of the template's distinct words. Three
+than the template, holds at least ``threshold`` of the template's distinct words. Every such
+block is returned: for each last word the longest one, from template word to template word. Two
 filters keep this exact and cheap. Template words are ordered by how often they occur in all
 documents, rarest first. Prefix: a block that lacks few enough words must hold one of the
 template's first words in that order, so only the places of those are looked at. Length: no
-block is longer than its template allows. Position: a first word found at place ``i`` of the
-order leaves at most the words after it, so late first words with too few followers are
-skipped.
+block is longer than its template allows.
 
 Phrases are templates whose words must also stand consecutively. Null and empty texts have
 no words and no labels.
@@ -16,7 +15,7 @@ no words and no labels.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,7 +48,8 @@ NOTICES = (
 LONGEST_BLOCK = 1.25  # words of a block for each word of its template
 
 RESULT = ("struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,"
-          "base_labels:array<string>,labels:array<string>,score:double>")
+          "base_labels:array<string>,labels:array<string>,score:double,"
+          "blocks:array<struct<start:bigint,end:bigint,label:string,share:double>>>")
 
 
 def _template_words(templates) -> set[bytes]:
@@ -90,58 +90,69 @@ class Templates:
             order = rarest(words)
             needed = math.ceil(threshold * len(order) - 1e-9)
             reach = math.floor(LONGEST_BLOCK * len(words))
-            for place, word in enumerate(order[:len(order) - needed + 1]):
-                if len(order) - place >= needed:  # position: enough words can still follow
-                    self.notices[word].append((frozenset(order), reach, label))
+            for word in order[:len(order) - needed + 1]:
+                self.notices[word].append((frozenset(order), reach, label))
         self.first = self.phrases.keys() | self.notices.keys()
 
-    def contained(self, words: list[bytes], at: int, template: frozenset, reach: int) -> float:
-        """Largest share of the template in a block of ``reach`` words that holds place ``at``."""
-        low, high = max(0, at - reach + 1), min(len(words), at + reach)
-        held: Counter = Counter()
-        most = 0
-        for end in range(low, high):
-            if words[end] in template:
-                held[words[end]] += 1
-            if end - reach >= low and words[end - reach] in template:
-                held[words[end - reach]] -= 1
-                if not held[words[end - reach]]:
-                    del held[words[end - reach]]
-            if end >= at:
-                most = max(most, len(held))
-        return most / len(template)
+    def contained(self, words: list[bytes], places: list[int], template: frozenset,
+                  reach: int) -> Iterator[tuple[int, int, float]]:
+        """Start, end and share of the template of each block that holds one of ``places``."""
+        held: deque = deque()  # places of template words in the block
+        count: Counter = Counter()
+        done = 0
+        for at, following in zip(places, [*places[1:], len(words)]):
+            # Blocks that end before the next place; those after it are told there.
+            for end in range(max(done, at - reach + 1), min(following, at + reach)):
+                if words[end] in template:
+                    held.append(end)
+                    count[words[end]] += 1
+                while held and held[0] <= end - reach:
+                    word = words[held.popleft()]
+                    count[word] -= 1
+                    if not count[word]:
+                        del count[word]
+                if end >= at and words[end] in template:
+                    yield held[0], end + 1, len(count) / len(template)
+                done = end + 1
 
     def scan(self, text: str) -> dict:
         words = plain_words(text)
-        places, base, labels, score = [], set(), set(), 0.0
+        places, base, blocks, score = [], set(), [], 0.0
+        near: dict[tuple, list[int]] = defaultdict(list)
         for at in [i for i, word in enumerate(words) if word in self.first]:
             for offset, phrase, label in self.phrases.get(words[at], ()):
                 start = at - offset
                 if start >= 0 and words[start:start + len(phrase)] == phrase:
                     places.append(start)
                     base.add(label)
+                    blocks.append((start, start + len(phrase), label, 1.0))
                     score = 1.0
-            for template, reach, label in self.notices.get(words[at], ()):
-                if score < 1 or label not in labels:
-                    share = self.contained(words, at, template, reach)
-                    score = max(score, share)
-                    if share >= self.threshold:
-                        labels.add(label)
+            for notice in self.notices.get(words[at], ()):
+                near[notice].append(at)
+        for (template, reach, label), found in near.items():
+            for start, end, share in self.contained(words, found, template, reach):
+                score = max(score, share)
+                if share >= self.threshold:
+                    blocks.append((start, end, label, share))
         return {"n_words": len(words), "n_base": len(places),
                 "first_word": min(places, default=None), "last_word": max(places, default=None),
-                "base_labels": sorted(base), "labels": sorted(base | labels), "score": score}
+                "base_labels": sorted(base), "labels": sorted({label for _, _, label, _ in blocks}),
+                "score": score, "blocks": [dict(zip(("start", "end", "label", "share"), b))
+                                           for b in sorted(blocks)]}
 
 
 def licenses(text: Column | str, templates: Templates) -> Column:
-    """Column function: phrases, labels and the best containment in each text."""
+    """Column function: phrases, labels, the best containment and all matching blocks of each text."""
 
     @F.arrow_udf(RESULT)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         strings = pa.list_(pa.string())
+        block = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()),
+                           ("share", pa.float64())])
         kind = pa.struct([*((n, pa.int64()) for n in ("n_words", "n_base", "first_word",
                                                       "last_word")),
                           ("base_labels", strings), ("labels", strings),
-                          ("score", pa.float64())])
+                          ("score", pa.float64()), ("blocks", pa.list_(block))])
         for texts in batches:
             yield pa.array([templates.scan(t.as_py() or "") for t in texts], kind)
 

@@ -42,7 +42,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
-    return scan_licenses(_table(spark, data_dir, "documents"))
+    return scan_licenses(_table(spark, data_dir, "documents")).drop("blocks")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

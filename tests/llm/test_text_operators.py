@@ -110,6 +110,14 @@ def test_licence_phrases_and_notices(spark):
     assert rows[4].base_labels == "" and rows[0].first_word is None
 
 
+def test_every_block_that_holds_a_notice_is_found():
+    notice, label = license_scan.NOTICES[2]
+    size = len(notice.split())
+    found = license_scan.Templates({}).scan(" ".join([notice, "word " * 50, notice]))["blocks"]
+    whole = [(b["start"], b["end"], b["label"]) for b in found if b["share"] == 1]
+    assert whole == [(0, size, label), (size + 50, 2 * size + 50, label)]
+
+
 def test_leaks_are_found_in_long_documents(spark):
     draw = random.Random(2)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
