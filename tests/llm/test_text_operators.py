@@ -151,7 +151,8 @@ def grouped(texts, percent=90):
     return found, [len(s) for s in sets]
 
 
-def test_similar_groups_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_groups_equal_comparing_all_pairs(spark, percent):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefgh", k=5))
     texts = [None, "", "one", "One", "two words", "a\u00a0b c d"]
@@ -166,11 +167,11 @@ def test_similar_groups_equal_comparing_all_pairs(spark):
             copy[size // 2:size // 2 + size // 8 + 1] = [f"w{n}" for n in range(size // 8 + 1)]
             texts.append(" ".join(copy))
             copy[0] = word()
-    rows = {r.doc_id: r for r in similar_documents(documents(spark, texts)).collect()}
-    groups, sizes = grouped(texts)
+    rows = {r.doc_id: r for r in similar_documents(documents(spark, texts), percent=percent).collect()}
+    groups, sizes = grouped(texts, percent)
     assert [rows[i].component_id for i in range(len(texts))] == groups
     assert [rows[i].n_shingles for i in range(len(texts))] == sizes
-    kept = drop_similar(documents(spark, texts))
+    kept = drop_similar(documents(spark, texts), percent=percent)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
 
 
