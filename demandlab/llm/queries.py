@@ -11,6 +11,7 @@ from demandlab.llm.license_scan import scan_licenses
 from demandlab.llm.nearest import nearest_neighbours
 from demandlab.llm.ngram_join import similar_documents as group_documents
 from demandlab.llm.secret_scan import secret_report
+from demandlab.llm.token_alignment import alignment_report
 from demandlab.llm.toxicity import score_toxicity
 from demandlab.llm.url_filter import judge_urls
 from demandlab.llm.warc import archive_pages
@@ -69,3 +70,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_documents(_table(spark, data_dir, "documents"))
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return alignment_report(_table(spark, data_dir, "documents"))
