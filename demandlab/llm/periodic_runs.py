@@ -25,21 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlab.llm.words import joined_hashes, sequence_hashes
+
 LEAST_WORDS = 12
 _LEAST_MATCH = LEAST_WORDS // 2
-_FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 RUNS = "struct<runs:array<struct<start:bigint,length:bigint,period:bigint>>,n_words:bigint,collapsed:string>"
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hashes of pairs of neighbouring word sequences."""
-    mixed = (left * _FACTOR) ^ (right + _SPREAD)
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= _SPREAD
-    return mixed ^ (mixed >> np.uint64(29))
-
-
 def _begins(ids: np.ndarray, hashes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """(first matching word, lag) of the diagonals whose lag belongs to ``size``."""
     order = np.argsort(hashes, kind="stable")
@@ -75,13 +68,11 @@ def find_runs(ids: np.ndarray) -> list[tuple[int, int, int]]:
     begins, size = defaultdict(set), _LEAST_MATCH
     if len(ids) < LEAST_WORDS:
         return []
-    words = ids.astype(np.uint64)
-    pairs = _joined(words[:-1], words[1:])
-    hashes = _joined(_joined(pairs[:-4], pairs[2:-2]), pairs[4:])
+    hashes = sequence_hashes(ids.astype(np.uint64), size)
     while 2 * size <= len(ids):
         for start, lag in _begins(ids, hashes, size):
             begins[start].add(lag)
-        hashes = _joined(hashes[:-size], hashes[size:])
+        hashes = joined_hashes(hashes[:-size], hashes[size:])
         size *= 2
     if not begins:
         return []

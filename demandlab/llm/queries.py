@@ -10,6 +10,7 @@ from demandlab.llm.language_id import identify_languages
 from demandlab.llm.license_scan import scan_licenses
 from demandlab.llm.nearest import nearest_neighbours
 from demandlab.llm.ngram_join import similar_documents as group_documents
+from demandlab.llm.repeated_passages import repetition_report
 from demandlab.llm.secret_scan import secret_report
 from demandlab.llm.token_alignment import alignment_report
 from demandlab.llm.toxicity import score_toxicity
@@ -75,3 +76,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document."""
     return alignment_report(_table(spark, data_dir, "documents"))
+
+
+def document_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that stand elsewhere too."""
+    return repetition_report(_table(spark, data_dir, "documents"))
