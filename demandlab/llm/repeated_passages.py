@@ -232,7 +232,9 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW,
     # Anchors that stand in more than one place, and the windows that have them.
     grams = distinct.select("row", F.explode(F.arrays_zip("found.places", "found.grams")).alias("a")
                             ).select("row", "a.places", "a.grams")
-    repeated = grams.groupBy("grams").agg(F.count("*").alias("n")).where("n > 1").select("grams")
+    # Stored, so that Spark sees both sides of the join and can split an anchor of many texts.
+    repeated = materialize(grams.groupBy("grams").agg(F.count("*").alias("n")).where("n > 1")
+                           .select("grams"))
     marks = (grams.join(repeated, "grams", "left_semi").groupBy("row")
              .agg(F.collect_list("places").alias("places")))
     marked = distinct.select("row", "key", "doc_id", "copied").join(marks, "row")
