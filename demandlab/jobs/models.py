@@ -17,8 +17,24 @@ def bundle(spark: SparkSession, data_dir: str) -> training.Bundle:
 
 
 def train_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all four models on the train split and report metrics on every split."""
-    return bundle(spark, data_dir).metrics()
+    """Fit all four models on the train split and report metrics on every split.
+
+    The metadata record of the shipped model is written beside it.
+    """
+    trained = bundle(spark, data_dir)
+    metrics = trained.metrics()
+    trained.metadata()
+    return metrics
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models by validation error; the first is stored as the one that scoring jobs may load."""
+    return bundle(spark, data_dir).leaderboard()
+
+
+def _named(trained: training.Bundle, model: str | None) -> str:
+    """The given model's name, or the chosen model's for None."""
+    return trained.chosen_model() if model is None else model
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +63,27 @@ def model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle(spark, data_dir).metadata()
 
 
-def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_batch(bundle(spark, data_dir))
+def score_batch(spark: SparkSession, data_dir: str,
+                model: str | None = training.SHIPPED_MODEL) -> DataFrame:
+    """Score all test rows with a saved model: the shipped, a named or (None) the chosen one."""
+    trained = bundle(spark, data_dir)
+    return scoring.score_batch(trained, model=_named(trained, model))
 
 
-def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_scenarios(spark: SparkSession, data_dir: str,
+                    model: str | None = training.SHIPPED_MODEL) -> DataFrame:
+    """Predict every what-if scenario with a saved model, named as for ``score_batch``."""
+    trained = bundle(spark, data_dir)
     conformed = forecast_jobs.conform_scenario_rows(spark, data_dir)
-    return scoring.score_scenarios(bundle(spark, data_dir), conformed)
+    return scoring.score_scenarios(trained, conformed, _named(trained, model))
 
 
 def holdout_spot_check(spark: SparkSession, data_dir: str, n: int = 1, seed: int = 42) -> DataFrame:
     return scoring.holdout_spot_check(bundle(spark, data_dir), n, seed)
 
 
-def forecast_line_range(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_line_range(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        model: str | None = training.SHIPPED_MODEL) -> DataFrame:
     """The whole forecast job; writes statuses, the forecast and its totals, returns the forecast.
 
     Outputs go to ``output_dir`` (default: a fresh folder under the checkpoint root):
@@ -71,7 +94,8 @@ def forecast_line_range(spark: SparkSession, data_dir: str, output_dir: str | No
     forecast_jobs.validated_requests(spark, data_dir, panel).write.mode("overwrite").parquet(
         f"{out}/request_status")
     grid = forecast_jobs.weather_grid(spark, data_dir, panel=panel)
-    predicted = scoring.forecast_rows(bundle(spark, data_dir), grid)
+    trained = bundle(spark, data_dir)
+    predicted = scoring.forecast_rows(trained, grid, _named(trained, model))
     predicted.write.mode("overwrite").parquet(f"{out}/forecast")
     stored = spark.read.parquet(f"{out}/forecast")
     fc.forecast_daily_totals(stored).write.mode("overwrite").parquet(f"{out}/daily_totals")

@@ -1,151 +1,150 @@
-"""Ordinary least squares with an intercept, solved exactly from distributed sums.
-
-Each partition reduces its rows to sufficient statistics (row count, feature
-sums, X'X and X'y) with one vectorised NumPy product per Arrow batch; Spark
-then adds the partial sums in an aggregate. The driver receives one p x p
-matrix (p = number of features) whatever the row count, and solves the
-centred normal equations for the minimum-norm solution. A rank-deficient
-design (one-hot blocks that sum to the intercept, temperature features that
-are linear in each other) therefore still gets the same fitted values as a
-centred least-squares solver, and the coefficients on directions the training
-rows never vary are zero rather than arbitrary.
+"""Ordinary least squares on numeric features and one category, from sums by category.
+
+Each batch of rows is reduced to one small matrix of products per category, and Spark adds
+those matrices. The category's indicators are eliminated: the numeric coefficients follow from
+the variation within categories, and each category's own term from its means. So the driver
+solves a system of the numeric features alone, however many rows or categories there are, and
+the terms stay a table that joins the rows by the category's name.
+
+Of all solutions with the least squared error the one with the smallest coefficients is taken,
+the intercept left out. Rows of a category without training rows get no term.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlab.session import materialize
+
 RCOND = 1e-12
+FEATURES = "xnum"
+TERM = "category_term"
 
 
-def _partial_sums(width: int, categories: int):
-    """Per-partition sums for a numeric block plus one categorical (one-hot) block.
+def products_by(rows: DataFrame, keys: list[str], label: str = "label") -> DataFrame:
+    """Sums of all products of (1, label, features) for each value of ``keys``.
 
-    The one-hot part of X'X is diagonal (row counts per category) and its
-    cross terms with the numeric block are per-category sums of the numeric
-    features, so the cost per row is O(q^2) for q numeric features, however
-    many categories there are.
+    ``sums`` is the flattened square matrix: its first row holds the row count, the sum of the
+    labels and the sums of the features. Rows without a label are left out.
     """
-    q, k = width, categories
-
-    def reduce_partition(batches):
-        n, sy = 0, 0.0
-        sx, xty, xtx = np.zeros(q), np.zeros(q), np.zeros((q, q))
-        cnt, cy, cx = np.zeros(k), np.zeros(k), np.zeros((k, q))
-        for pdf in batches:
-            if pdf.empty:
+    types = {field.name: field.dataType.simpleString() for field in rows.schema}
+    schema = ", ".join(f"`{key}` {types[key]}" for key in keys)
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            x = np.vstack(pdf["xnum"].to_numpy()).astype(float) if q else np.zeros((len(pdf), 0))
-            y = pdf["label"].to_numpy(dtype=float)
-            c = pdf["cat_idx"].to_numpy(dtype=np.int64)
-            n += len(y)
-            sy += y.sum()
-            sx += x.sum(axis=0)
-            xtx += x.T @ x
-            xty += x.T @ y
-            seen = c >= 0
-            if k and seen.any():
-                cnt += np.bincount(c[seen], minlength=k)
-                cy += np.bincount(c[seen], weights=y[seen], minlength=k)
-                np.add.at(cx, c[seen], x[seen])
-        stats = np.concatenate([[float(n), sy], sx, xty, xtx.ravel(), cnt, cy, cx.ravel()])
-        yield pd.DataFrame({"stats": [stats.tolist()]})
-    return reduce_partition
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            groups = batch.select(keys).to_pandas().groupby(keys, sort=False, dropna=False)
+            order = np.argsort(groups.ngroup().to_numpy(), kind="stable")
+            ends = np.cumsum(groups.size().to_numpy())
+            starts, x = np.concatenate([[0], ends[:-1]]), x[order]
+            sums = [(part.T @ part).ravel() for part in map(lambda a, b: x[a:b], starts, ends)]
+            first = batch.select(keys).take(pa.array(order[starts]))
+            yield pa.RecordBatch.from_arrays(
+                [*first.columns, pa.array(sums, pa.list_(pa.float64()))], [*keys, "sums"])
+
+    values = F.concat(F.array(F.lit(1.0), F.col(label).cast("double")), FEATURES)
+    parts = (rows.where(F.col(label).isNotNull()).select(*keys, values.alias("x"))
+             .mapInArrow(reduced, f"{schema}, sums array<double>"))
+    return (parts.groupBy(*keys).agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+            .withColumn("sums", vector_to_array("sums")))
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Products summed over categories: in total, of category sums, and of category means."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sums = batch.column("sums").flatten().to_numpy()
+        size = round((len(sums) / batch.num_rows) ** 0.5)
+        sums = sums.reshape(-1, size, size)
+        means = sums[:, 0] / sums[:, :1, 0]
+        total = np.concatenate([sums.sum(axis=0).ravel(), (sums[:, 0].T @ means).ravel(),
+                                (means.T @ means).ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["sums"])
 
 
 @dataclass
 class LeastSquaresModel:
-    coefficients: list
-    intercept: float
-
-    numeric: int | None = None
-
-    def predict(self, features) -> F.Column:
-        """Prediction from a dense feature array."""
-        coef = F.array(*[F.lit(float(c)) for c in self.coefficients])
-        dot = F.aggregate(F.zip_with(features, coef, lambda a, b: a * b), F.lit(0.0),
-                          lambda acc, v: acc + v)
-        return F.lit(float(self.intercept)) + dot
+    """Coefficients of the numeric features, an intercept, and a term for each category."""
 
-    def predict_compact(self, xnum, cat_idx) -> F.Column:
-        """Prediction from the numeric block and a category position (-1: none).
+    coefficients: list[float]
+    intercept: float
+    category: str | None = None
+    terms: DataFrame | None = None
 
-        The numeric part is plain arithmetic (code-generated) and the one-hot
-        part is a single coefficient lookup.
-        """
-        q = self.numeric if self.numeric is not None else len(self.coefficients)
+    def numeric_part(self, features: Column | str = FEATURES) -> Column:
+        """What intercept and numeric features predict, as plain generated arithmetic."""
+        features = F.col(features) if isinstance(features, str) else features
         total = F.lit(float(self.intercept))
-        for i in range(q):
-            total = total + F.lit(float(self.coefficients[i])) * xnum[i]
-        cat = self.coefficients[q:]
-        if cat:
-            coef = F.array(*[F.lit(float(c)) for c in cat])
-            total = total + F.when(cat_idx >= 0, F.element_at(coef, cat_idx + 1)).otherwise(
-                F.lit(0.0))
+        for i, coefficient in enumerate(self.coefficients):
+            total = total + F.lit(float(coefficient)) * features[i]
         return total
 
-    def to_json(self) -> str:
-        return json.dumps({"coefficients": list(map(float, self.coefficients)),
-                           "intercept": float(self.intercept), "numeric": self.numeric})
-
-    @classmethod
-    def from_json(cls, text: str) -> "LeastSquaresModel":
-        return cls(**json.loads(text))
+    def predict(self, rows: DataFrame, output: str = "prediccion") -> DataFrame:
+        """``rows`` with a prediction; they carry ``xnum`` and the category's column."""
+        kept = [F.col(name) for name in rows.columns if name != output]
+        if self.terms is None:
+            return rows.select(*kept, self.numeric_part().alias(output))
+        return rows.join(self.terms, self.category, "left").select(
+            *kept, (self.numeric_part() + F.coalesce(TERM, F.lit(0.0))).alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "state string").coalesce(1).write.mode(
-            "overwrite").json(path)
+        spark.createDataFrame(
+            [([float(c) for c in self.coefficients], float(self.intercept), self.category)],
+            "coefficients array<double>, intercept double, category string"
+        ).coalesce(1).write.mode("overwrite").json(f"{path}/numeric")
+        if self.terms is not None:
+            self.terms.write.mode("overwrite").parquet(f"{path}/terms")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LeastSquaresModel":
-        return cls.from_json(spark.read.schema("state string").json(path).first()["state"])
-
-
-def fit_least_squares(df: DataFrame, width: int, categories: int = 0,
+    def load(cls, spark: SparkSession, path: str) -> LeastSquaresModel:
+        row = spark.read.schema("coefficients array<double>, intercept double, category string"
+                                ).json(f"{path}/numeric").first()
+        terms = spark.read.parquet(f"{path}/terms") if row.category else None
+        return cls(row.coefficients, row.intercept, row.category, terms)
+
+
+def solve(total: np.ndarray, sums: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, float]:
+    """Numeric coefficients and intercept from the products that ``_spread`` adds up."""
+    within = total - sums
+    values, axes = np.linalg.eigh(within[2:, 2:])
+    known = values > RCOND * max(values.max(initial=0.0), np.finfo(float).tiny)
+    free = axes[:, ~known]
+    coefficients = axes[:, known] @ ((axes[:, known].T @ within[2:, 1]) / values[known])
+    # Directions that never vary within a category can take over a part of the categories' terms.
+    apart = means - np.outer(means[0], means[0]) / means[0, 0]
+    left = apart[2:, 1] - apart[2:, 2:] @ coefficients
+    coefficients = coefficients + free @ np.linalg.solve(
+        np.eye(free.shape[1]) + free.T @ apart[2:, 2:] @ free, free.T @ left)
+    return coefficients, float((means[0, 1] - means[0, 2:] @ coefficients) / means[0, 0])
+
+
+def fit_least_squares(rows: DataFrame, category: str | None = None,
                       label: str = "label") -> LeastSquaresModel:
-    """Fit on rows with a non-null label.
-
-    ``df`` carries ``xnum`` (array<double> of length ``width``) and, when
-    ``categories`` > 0, ``cat_idx`` (0-based category position, -1 for none),
-    which stands for a one-hot block of ``categories`` indicator columns.
-    """
-    cat = F.col("cat_idx") if categories else F.lit(-1)
-    rows = df.where(F.col(label).isNotNull()).select(
-        "xnum", cat.cast("int").alias("cat_idx"), F.col(label).cast("double").alias("label"))
-    parts = rows.mapInPandas(_partial_sums(width, categories), "stats array<double>")
-    total = (parts.select(array_to_vector("stats").alias("v"))
-             .agg(Summarizer.sum(F.col("v")).alias("s"))
-             .select(vector_to_array("s").alias("s")).first()["s"])
-    q, k = width, categories
-    p = q + k
-    stats = np.array(total, dtype=float)
-    n, sy = stats[0], stats[1]
-    if n == 0:
-        return LeastSquaresModel([0.0] * p, 0.0, q)
-    pos = 2
-    sx = stats[pos:pos + q]; pos += q
-    xty = stats[pos:pos + q]; pos += q
-    xtx = stats[pos:pos + q * q].reshape(q, q); pos += q * q
-    cnt = stats[pos:pos + k]; pos += k
-    cy = stats[pos:pos + k]; pos += k
-    cx = stats[pos:pos + k * q].reshape(k, q)
-    gram = np.zeros((p, p))
-    gram[:q, :q] = xtx
-    gram[:q, q:] = cx.T
-    gram[q:, :q] = cx
-    gram[q:, q:] = np.diag(cnt)
-    sums = np.concatenate([sx, cnt])
-    cross_raw = np.concatenate([xty, cy])
-    xm, ym = sums / n, sy / n
-    centred = gram - n * np.outer(xm, xm)
-    cross = cross_raw - n * xm * ym
-    coef = np.linalg.lstsq(centred, cross, rcond=RCOND)[0] if p else np.zeros(0)
-    return LeastSquaresModel(coef.tolist(), float(ym - xm @ coef), q)
+    """Fit on rows with a label; they carry ``xnum`` and, if named, a category's column."""
+    keys = [category or "_all"]
+    table = rows if category else rows.withColumn("_all", F.lit(0))
+    products = materialize(products_by(table, keys, label))
+    found = (products.select("sums").mapInArrow(_spread, "sums array<double>")
+             .select(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+             .select(vector_to_array("sums").alias("sums")).first())
+    if found is None or not found.sums:
+        return LeastSquaresModel([], 0.0)
+    size = round((len(found.sums) / 3) ** 0.5)
+    coefficients, intercept = solve(*np.array(found.sums).reshape(3, size, size))
+    model = LeastSquaresModel(coefficients.tolist(), intercept, category)
+    if category:
+        mean = F.transform(F.slice("sums", 3, size - 2), lambda s: s / F.col("sums")[0])
+        model.terms = products.where(F.col(category).isNotNull()).select(
+            category, (F.col("sums")[1] / F.col("sums")[0] - model.numeric_part(mean)).alias(TERM))
+    return model

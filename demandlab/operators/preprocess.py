@@ -19,6 +19,7 @@ NUMERIC_FEATURES = ("tmax", "tmin", "precip", "viento", "is_feriado", "is_weeken
                     "mes_cos", "dia_sin", "dia_cos", "t_med", "t_amp", "lag_28", "has_lag_28")
 WINSORIZE_COLUMNS = ("t_med", "precip", "tmax", "tmin")
 CATEGORICAL_FEATURE = "municipio"
+CATEGORY = "category"  # the municipality as models see it, missing ones filled
 DROPPED_COLUMNS = ("fecha", "provincia", "nombre_feriado", "tipo_transporte", "tipo_feriado",
                    "linea", "empresa")
 CLIP_QUANTILES = (0.01, 0.99)
@@ -107,9 +108,7 @@ class Preprocessing:
         return out
 
     def category_index(self, value: F.Column) -> F.Column:
-        """0-based position of the (mode-filled) category; -1 when it was never seen."""
-        if self.fill_value is not None:
-            value = F.coalesce(value, F.lit(self.fill_value))
+        """0-based position of the filled category; -1 when it was never seen."""
         if not self.categories:
             return F.lit(-1)
         lookup = F.create_map(*[x for i, c in enumerate(self.categories)
@@ -126,15 +125,15 @@ class Preprocessing:
         return (x - F.lit(lo)) / F.lit(scale)
 
     def compact(self, df: DataFrame) -> DataFrame:
-        """Add ``xnum`` (scaled numeric block) and ``cat_idx`` (category position or -1).
+        """Add ``xnum`` (scaled numeric block) and ``category`` (the filled municipality).
 
-        This is the stored and scored form: the one-hot block is implied by
-        ``cat_idx``, so rows never carry a dense indicator array.
+        This is the stored and scored form: the category's name implies the one-hot block,
+        so rows never carry a dense indicator array.
         """
         scaled = [self.feature_value(c) for c in self.kept_features]
         numeric = F.array(*scaled) if scaled else F.array().cast("array<double>")
-        return df.withColumns({"xnum": numeric,
-                               "cat_idx": self.category_index(F.col(CATEGORICAL_FEATURE))})
+        return df.withColumns({"xnum": numeric, CATEGORY: F.coalesce(
+            F.col(CATEGORICAL_FEATURE), F.lit(self.fill_value).cast("string"))})
 
     def one_hot_from_index(self, index: F.Column) -> F.Column:
         """Dense indicator array for a category position (all zeros for -1)."""
@@ -149,8 +148,8 @@ class Preprocessing:
     def apply(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Add the dense model matrix row as an array column; the row's own columns are untouched."""
         packed = self.compact(df)
-        dense = F.concat(F.col("xnum"), self.one_hot_from_index(F.col("cat_idx")))
-        return packed.withColumn(output, dense).drop("xnum", "cat_idx")
+        dense = F.concat(F.col("xnum"), self.one_hot_from_index(self.category_index(F.col(CATEGORY))))
+        return packed.withColumn(output, dense).drop("xnum", CATEGORY)
 
     def vectors(self, compact: DataFrame, output: str = "v") -> DataFrame:
         """MLlib feature vectors from the compact form: numeric block, then a sparse one-hot.
@@ -162,6 +161,7 @@ class Preprocessing:
         from pyspark.ml.feature import OneHotEncoder, VectorAssembler
         from pyspark.ml.functions import array_to_vector
         k = len(self.categories)
+        compact = compact.withColumn("cat_idx", self.category_index(F.col(CATEGORY)))
         meta = {"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": "cat_code"}}
         code = (F.when(F.col("cat_idx") < 0, F.lit(k)).otherwise(F.col("cat_idx"))
                 .cast("double").alias("cat_code", metadata=meta))

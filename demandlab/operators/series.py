@@ -1,10 +1,10 @@
 """Row-based lag and trailing-mean features per (line, municipality) series.
 
 Lags count rows, not days: gaps in a series are ignored, exactly as the
-model was trained. All lags and trailing means share one window
-specification, so Spark sorts each series once (one shuffle by series key).
-A series holds at most a few rows per calendar day, so a window partition
-grows with the calendar span, not with the total data volume.
+model was trained. All lags and trailing means share one window order, so
+Spark sorts each series once (one shuffle by series key). A series holds a few
+different rows per calendar day, so a window partition grows with the calendar
+span, not with the total data volume.
 """
 
 from __future__ import annotations
@@ -42,97 +42,40 @@ def keyed_rows(df: DataFrame, keys=SERIES_KEY) -> DataFrame:
     return df.where(cond)
 
 
-def add_row_lags(df: DataFrame, lags=DEFAULT_LAGS, target: str = "cantidad",
-                 keys=SERIES_KEY) -> DataFrame:
-    """``lag_k`` = target k rows earlier in the series; ``has_lag_k`` = 1 when it is missing.
-
-    The flag marks a *missing* lag (1 = no earlier row or a null value).
-    """
-    w = series_window(keys, target, df.columns)
-    cols = {}
-    for k in lags:
-        lag = F.lag(F.col(target).cast("double"), k).over(w)
-        cols[f"lag_{k}"] = lag
-    out = df.withColumns(cols)
-    return out.withColumns({f"has_lag_{k}": F.col(f"lag_{k}").isNull().cast("int") for k in lags})
-
-
-def add_trailing_means(df: DataFrame, windows=DEFAULT_WINDOWS, target: str = "cantidad",
-                       keys=SERIES_KEY) -> DataFrame:
-    """``roll_w`` = mean target of up to w rows before the current one (never including it)."""
-    w = series_window(keys, target, df.columns)
-    return df.withColumns({f"roll_{n}": F.avg(F.col(target).cast("double")).over(w.rowsBetween(-n, -1))
-                           for n in windows})
-
-
 COPY_BLOCK = 100_000
 
 
-def _history_stats(history: F.Column, lags, windows) -> dict:
-    """Lags and trailing means read off an array of earlier values (oldest first)."""
-    size = F.size(history)
-    out = {}
-    for k in lags:
-        out[f"lag_{k}"] = F.when(size >= k, F.element_at(history, size - k + 1))
-    for n in windows:
-        last = F.slice(history, F.greatest(size - n + 1, F.lit(1)), F.least(size, F.lit(n)))
-        present = F.filter(last, lambda x: x.isNotNull())
-        total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
-        out[f"roll_{n}"] = F.when(F.size(present) > 0, total / F.size(present))
-    return out
-
-
 def series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str = "cantidad",
-                        keys=SERIES_KEY, copy_block: int = COPY_BLOCK) -> DataFrame:
-    """Row lags and trailing means that stay balanced when one row is delivered many times.
-
-    Same results as ``add_row_lags`` / ``add_trailing_means``, computed so
-    that no task holds all copies of a heavily repeated row:
-
-    1. identical rows collapse to one row with a multiplicity (a map-side
-       combined aggregate, so even a third of the table in copies of one row
-       is reduced on every mapper before the shuffle);
-    2. the series window runs over distinct rows only (bounded by calendar
-       days x versions of a day) and lists the previous ``depth`` of them,
-       which their multiplicities expand into the values of the previous
-       ``depth`` positions;
-    3. the first ``depth`` copies of a row get their exact lags from that
-       history; any further copies all see ``depth`` copies of their own
-       value, so they are produced in blocks of ``copy_block`` rows spread
-       over tasks by a repartition.
+                    keys=SERIES_KEY, copy_block: int = COPY_BLOCK) -> DataFrame:
+    """``lag_k``, ``has_lag_k`` and ``roll_n`` of every row, in the order of its series.
+
+    ``lag_k`` is the target k rows earlier and ``has_lag_k`` is 1 when that is missing; ``roll_n``
+    is the mean target of up to n earlier rows. Identical rows are counted before the shuffle and
+    enter the window at most as often as it looks back. Further copies see nothing but their own
+    value, so they skip the window and are spread over tasks: a row delivered a million times
+    costs its series no more than one delivered 28 times.
     """
-    lags, windows = tuple(lags), tuple(windows)
-    depth = max(lags + windows)
+    depth = max([*lags, *windows])
     cols = df.columns
     value = F.col(target).cast("double")
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     w = series_window(keys, target, cols)
-    entry = F.struct(value.alias("v"), F.col("_m").alias("m"))
-    staged = collapsed.withColumn("_prev", F.collect_list(entry).over(w.rowsBetween(-depth, -1)))
-
-    expanded = F.flatten(F.transform(
-        "_prev", lambda e: F.array_repeat(e["v"], F.least(e["m"], F.lit(depth)).cast("int"))))
-    hist = F.when(F.size(expanded) > depth,
-                  F.slice(expanded, F.size(expanded) - depth + 1, depth)).otherwise(expanded)
-    head_count = F.least(F.col("_m"), F.lit(depth))
-    head = staged.select("*", F.explode(F.sequence(F.lit(0), head_count - 1)).alias("_j"))
-    history = F.concat(hist, F.array_repeat(value, F.col("_j").cast("int")))
-    exact = _history_stats(history, lags, windows)
-    head = head.select(*cols, *[e.alias(c) for c, e in exact.items()])
-
-    rest = F.col("_m") - depth
-    blocks = F.ceil(rest / F.lit(copy_block)).cast("int")
-    tail = (staged.where(F.col("_m") > depth)
-            .select(*cols, rest.alias("_rest"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_b"))
-            .repartition("_b", *keys)
-            .select(*cols, F.explode(F.sequence(
-                F.lit(1), F.least(F.lit(copy_block), F.col("_rest") - F.col("_b") * copy_block)))
-                .alias("_i")))
-    same = {f"lag_{k}": value for k in lags}
-    same.update({f"roll_{n}": value for n in windows})
-    tail = tail.select(*cols, *[c.alias(name) for name, c in same.items()])
-    out = head.unionByName(tail)
-    return out.withColumns({f"has_lag_{k}": F.col(f"lag_{k}").isNull().cast("int") for k in lags})
+    past = {f"lag_{k}": F.lag(value, k).over(w) for k in lags}
+    past.update({f"roll_{n}": F.avg(value).over(w.rowsBetween(-n, -1)) for n in windows})
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    near = (counted.withColumn("_copy", F.explode(F.sequence(
+        F.lit(1), F.least("_copies", F.lit(depth)).cast("int"))))
+        .select(*cols, *[c.alias(name) for name, c in past.items()]))
+
+    rest = F.col("_copies") - depth
+    blocks = F.ceil(rest / copy_block).cast("int")
+    far = (counted.where(rest > 0)
+           .select(*cols, rest.alias("_rest"), F.explode(F.sequence(F.lit(1), blocks)).alias("_block"))
+           .repartition("_block", *keys)
+           .select(*cols, F.explode(F.sequence(F.lit(1), F.least(
+               F.lit(copy_block), F.col("_rest") - (F.col("_block") - 1) * copy_block))).alias("_copy"))
+           .select(*cols, *[value.alias(name) for name in past]))
+    return near.unionByName(far).withColumns(
+        {f"has_lag_{k}": F.col(f"lag_{k}").isNull().cast("int") for k in lags})
 
 
 LAG_COLUMNS = ("linea", "municipio", "fecha", "recibido_en", "cantidad",

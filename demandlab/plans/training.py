@@ -15,7 +15,7 @@ import hashlib
 import time
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,10 @@ from demandlab.functions.metrics import regression_metric_columns
 from demandlab.models import trees
 from demandlab.models.least_squares import LeastSquaresModel, fit_least_squares
 from demandlab.operators.preprocess import (
-    DROPPED_COLUMNS, WINSORIZE_COLUMNS, Preprocessing, fit_preprocessing)
+    CATEGORY, DROPPED_COLUMNS, WINSORIZE_COLUMNS, Preprocessing, fit_preprocessing)
 from demandlab.plans import features as fp
 from demandlab.plans.storage import path_exists
-from demandlab.session import checkpoint_root, table_path
+from demandlab.session import checkpoint_root, materialize, table_path
 
 LINEAR = "Linear Regression"
 FOREST = "Random Forest"
@@ -35,7 +35,7 @@ EARLY_STOP = "Boosting Early Stop"
 MODEL_DIRS = {LINEAR: "linear", FOREST: "forest", BOOSTING: "boosting", EARLY_STOP: "early_stop"}
 SHIPPED_MODEL = LINEAR
 # Bumped whenever the stored bundle layout changes, so older bundles are not reused.
-BUNDLE_LAYOUT = 3
+BUNDLE_LAYOUT = 4
 ROW_COLUMNS = ("fecha", "linea", "municipio", "recibido_en", "split")
 PREDICTION_COLUMNS = ROW_COLUMNS + ("cantidad", "prediccion")
 
@@ -75,7 +75,7 @@ class Bundle:
 
     # -- prepared panel and preprocessing -------------------------------------------------
     def prepared(self) -> DataFrame:
-        """Feature-panel rows with a split, the compact model inputs, their vector and label."""
+        """Feature-panel rows with a split, the compact model inputs and their label."""
         path = f"{self.root}/prepared"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             panel = fp.tag_splits(fp.build_features(self.ridership)).where(
@@ -88,10 +88,16 @@ class Bundle:
             (state.compact(panel).withColumn("label", F.col("cantidad").cast("double"))
              .withColumn("row_id", F.monotonically_increasing_id())
              .write.mode("overwrite").parquet(path))
-        return self.preprocessing_state().vectors(self.spark.read.parquet(path))
+        return self.spark.read.parquet(path)
 
-    def preprocessing_state(self) -> Preprocessing:
-        return Preprocessing.load(self.spark, f"{self.root}/preprocessing")
+    def vectors(self) -> DataFrame:
+        """The prepared rows with the feature vectors that tree models read."""
+        return self.preprocessing().vectors(self.prepared())
+
+    def panel(self) -> DataFrame:
+        """The stored feature panel with every row's split."""
+        self.prepared()
+        return self.spark.read.parquet(f"{self.root}/panel")
 
     def preprocessing(self) -> Preprocessing:
         self.prepared()
@@ -110,30 +116,23 @@ class Bundle:
     def model(self, name: str):
         """Load the named model, fitting and saving it first when absent."""
         path = f"{self.root}/{MODEL_DIRS[name]}"
-        if path_exists(self.spark, f"{path}/model/_SUCCESS") or path_exists(
-                self.spark, f"{path}/model/metadata/_SUCCESS"):
+        if path_exists(self.spark, f"{path}/fit/_SUCCESS"):  # written last
             return self._load(name, path)
-        prepared = self.prepared()
-        train = prepared.where(F.col("split") == "train")
-        extra = {}
+        rows = self.prepared() if name == LINEAR else self.vectors()
+        train, rounds = rows.where(F.col("split") == "train"), 0
         if name == LINEAR:
-            state = self.preprocessing()
-            q, k = len(state.kept_features), len(state.categories)
-            model, seconds = self._timed(lambda: fit_least_squares(train, q, k))
+            model, seconds = self._timed(lambda: fit_least_squares(train, CATEGORY))
             model.save(self.spark, f"{path}/model")
-        elif name == FOREST:
-            model, seconds = self._timed(lambda: trees.random_forest().fit(train))
-            model.write().overwrite().save(f"{path}/model")
-        elif name == BOOSTING:
-            model, seconds = self._timed(lambda: trees.gradient_boosting().fit(train))
+        elif name == EARLY_STOP:
+            valid = rows.where(F.col("split") == "valid")
+            (model, rounds), seconds = self._timed(lambda: trees.boost_until_flat(train, valid))
             model.write().overwrite().save(f"{path}/model")
         else:
-            valid = prepared.where(F.col("split") == "valid")
-            (model, rounds), seconds = self._timed(lambda: trees.fit_with_early_stop(train, valid))
+            estimator = trees.random_forest() if name == FOREST else trees.gradient_boosting()
+            model, seconds = self._timed(lambda: estimator.fit(train))
             model.write().overwrite().save(f"{path}/model")
-            extra["best_rounds"] = rounds
         self.spark.createDataFrame(
-            [(float(seconds), int(extra.get("best_rounds", 0)))],
+            [(float(seconds), int(rounds))],
             "training_seconds double, best_rounds int").coalesce(1).write.mode(
             "overwrite").json(f"{path}/fit")
         return model
@@ -152,14 +151,11 @@ class Bundle:
 
     # -- scoring --------------------------------------------------------------------------
     def score(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``prediccion`` to rows that carry the compact inputs (``xnum``, ``cat_idx``)."""
+        """Add ``prediccion`` to rows that carry the compact inputs (``xnum``, ``category``)."""
         model = self.model(name)
         if isinstance(model, LeastSquaresModel):
-            return rows.withColumn("prediccion",
-                                   model.predict_compact(F.col("xnum"), F.col("cat_idx")))
-        if "v" not in rows.columns:
-            rows = self.preprocessing().vectors(rows)
-        return model.transform(rows)
+            return model.predict(rows)
+        return model.transform(self.preprocessing().vectors(rows)).drop("v", "cat_idx")
 
     def predictions(self, name: str) -> DataFrame:
         scored = self.score(name, self.prepared())
@@ -180,12 +176,28 @@ class Bundle:
                 "overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    # -- metadata -------------------------------------------------------------------------
+    # -- choice and metadata --------------------------------------------------------------
+    def leaderboard(self) -> DataFrame:
+        """Models ranked by validation error; the best one becomes the chosen model."""
+        ranked = materialize(rank_models(self.metrics()))
+        name = ranked.where("chosen").first()["model"]
+        self.metadata(name)
+        self.spark.createDataFrame([(name,)], "model string").coalesce(1).write.mode(
+            "overwrite").json(f"{self.root}/chosen")
+        return ranked
+
+    def chosen_model(self) -> str:
+        """Name of the model that the last leaderboard chose, ranking the models if none did."""
+        path = f"{self.root}/chosen"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            self.leaderboard()
+        return self.spark.read.schema("model string").json(path).first()["model"]
+
     def metadata(self, name: str = SHIPPED_MODEL) -> DataFrame:
-        """Write the metadata record beside the shipped model and read it back."""
-        path = f"{self.root}/metadata"
+        """The metadata record beside a model, written when the model has none yet."""
+        path = f"{self.root}/{MODEL_DIRS[name]}/metadata"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            valid = (self.metrics((name,)).where(F.col("split") == "valid").first())
+            valid = self.metrics((name,)).where(F.col("split") == "valid").first()
             info = self.fit_info(name)
             row = (name, "fecha", "cantidad", False, list(DROPPED_COLUMNS),
                    list(WINSORIZE_COLUMNS), self.spark.version,
@@ -196,14 +208,13 @@ class Bundle:
         meta = self.spark.read.schema(METADATA_SCHEMA).json(path)
         return meta.withColumn("model_name", F.coalesce("model_name", F.lit(SHIPPED_MODEL)))
 
-
     # -- tuning ---------------------------------------------------------------------------
     def search(self) -> DataFrame:
         """Cross-validated random search over forest settings (stored once per bundle)."""
         from demandlab.plans import tuning
         path = f"{self.root}/search"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            train = self.prepared().where(F.col("split") == "train")
+            train = self.vectors().where(F.col("split") == "train")
             tuning.cross_validate(train, tuning.draw_settings()).write.mode(
                 "overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -216,7 +227,7 @@ class Bundle:
         path = f"{self.root}/tuned"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             best = self.search().where(F.col("rank") == 1).first()["setting"]
-            prepared = self.prepared()
+            prepared = self.vectors()
             forest = tuning.BaggedForest(json.loads(best)).fit(
                 prepared.where(F.col("split") == "train"))
             (forest.score(prepared).select("row_id", *ROW_COLUMNS, "cantidad", "label",
@@ -233,6 +244,16 @@ def open_bundle(spark: SparkSession, ridership: DataFrame, data_dir: str) -> Bun
     return Bundle(spark, ridership, bundle_root(spark, data_dir))
 
 
+def rank_models(metrics: DataFrame) -> DataFrame:
+    """Validation errors of each model with its place by RMSE; unknown errors come last."""
+    rmse = F.when(~F.isnan("rmse"), F.col("rmse"))
+    order = Window.orderBy(rmse.asc_nulls_last(), "model")  # one row for each model
+    return (metrics.where(F.col("split") == "valid")
+            .withColumn("position", F.row_number().over(order))
+            .select("model", "position", "rmse", "mae", "r2", "mape",
+                    (F.col("position") == 1).alias("chosen")))
+
+
 def fit_diagnosis(metrics: DataFrame) -> DataFrame:
     """Over/under-fitting verdict per model from its train and validation RMSE gap."""
     wide = (metrics.groupBy("model").pivot("split", ["train", "valid"])

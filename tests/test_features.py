@@ -41,11 +41,10 @@ def test_lags_count_rows_not_days(spark):
     df = _rows(spark, [("L", "m", dt.date(2024, 1, d), dt.datetime(2024, 2, 1), "x", v)
                        for d, v in ((1, 10), (2, 20), (10, 30))],
                "linea string, municipio string, fecha date, recibido_en timestamp, lote string, cantidad bigint")
-    out = series.add_row_lags(df, (1,)).orderBy("fecha").collect()
+    out = series.series_features(df, (1,), (7,)).orderBy("fecha").collect()
     assert [r.lag_1 for r in out] == [None, 10.0, 20.0]
     assert [r.has_lag_1 for r in out] == [1, 0, 0]
-    roll = series.add_trailing_means(df, (7,)).orderBy("fecha").collect()
-    assert [r.roll_7 for r in roll] == [None, 10.0, 15.0]
+    assert [r.roll_7 for r in out] == [None, 10.0, 15.0]
 
 
 def test_seasonal_index_uses_plain_mean_of_month_means(spark):
@@ -153,11 +152,20 @@ def _sorted_rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=repr)
 
 
+def _plain_windows(df):
+    """Lags and means over every single row of the series."""
+    w = series.series_window(columns=df.columns)
+    value = F.col("cantidad").cast("double")
+    lags = {f"lag_{k}": F.lag(value, k).over(w) for k in series.DEFAULT_LAGS}
+    means = {f"roll_{n}": F.avg(value).over(w.rowsBetween(-n, -1)) for n in series.DEFAULT_WINDOWS}
+    return df.withColumns(lags | means).withColumn("has_lag_28", F.col("lag_28").isNull().cast("int"))
+
+
 def test_copy_safe_series_features_equal_plain_windows(spark, odd_dir):
     rows = series.keyed_rows(jobs.clean(spark, odd_dir))
     cols = ["linea", "municipio", "fecha", "recibido_en", "cantidad", "lag_1", "lag_7", "lag_28",
             "has_lag_28", "roll_7", "roll_28"]
-    plain = series.add_trailing_means(series.add_row_lags(rows))
+    plain = _plain_windows(rows)
     safe = series.series_features(rows, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS)
     assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)
 
@@ -169,7 +177,7 @@ def test_heavily_repeated_rows_keep_exact_lags(spark):
     df = spark.createDataFrame(base + hot, "linea string, municipio string, fecha date, "
                                            "recibido_en timestamp, lote string, cantidad bigint")
     cols = ["fecha", "recibido_en", "cantidad", "lag_1", "lag_7", "lag_28", "roll_7", "roll_28"]
-    plain = series.add_trailing_means(series.add_row_lags(df))
+    plain = _plain_windows(df)
     safe = series.series_features(df, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS, copy_block=4)
     assert safe.count() == df.count()
     assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from demandlab.functions.metrics import regression_metric_columns
 from demandlab.jobs import models as jobs
 from demandlab.models.least_squares import LeastSquaresModel, fit_least_squares
-from demandlab.models.trees import best_round
+from demandlab.models.trees import boost_until_flat
 from demandlab.plans import training
 
 
@@ -19,12 +20,9 @@ def bundle(spark, small_dir):
 
 
 def test_least_squares_matches_numpy(spark, bundle):
-    prepared = bundle.prepared().select("xnum", "cat_idx", "label", "split").toPandas()
-    k = len(bundle.preprocessing().categories)
-    onehot = np.zeros((len(prepared), k))
-    for i, c in enumerate(prepared["cat_idx"]):
-        if c >= 0:
-            onehot[i, c] = 1.0
+    prepared = bundle.prepared().select("xnum", "category", "label", "split").toPandas()
+    names = bundle.preprocessing().categories
+    onehot = (prepared["category"].to_numpy()[:, None] == np.array(names)[None, :]).astype(float)
     x = np.hstack([np.vstack(prepared["xnum"].to_numpy()), onehot])
     y = prepared["label"].to_numpy()
     train = (prepared["split"] == "train").to_numpy()
@@ -36,33 +34,40 @@ def test_least_squares_matches_numpy(spark, bundle):
     assert np.allclose(got["prediccion"].to_numpy(), want, rtol=1e-6, atol=1e-6 * np.abs(y).max())
 
 
-def test_least_squares_on_exact_line(spark):
+def test_least_squares_on_exact_line(spark, tmp_path):
     df = spark.createDataFrame([([float(i), 1.0], 3.0 + 2.0 * i) for i in range(10)],
                                "xnum array<double>, label double")
-    model = fit_least_squares(df, 2)
-    assert model.coefficients[0] == pytest.approx(2.0)
-    assert model.coefficients[1] == pytest.approx(0.0, abs=1e-9)
+    model = fit_least_squares(df)
+    assert model.coefficients == pytest.approx([2.0, 0.0], abs=1e-9)
     assert model.intercept == pytest.approx(3.0)
-    again = LeastSquaresModel.from_json(model.to_json())
-    assert again == model
+    model.save(spark, str(tmp_path / "line"))
+    assert LeastSquaresModel.load(spark, str(tmp_path / "line")) == model
 
 
-def test_least_squares_category_block_equals_dense_one_hot(spark):
-    rng = np.random.default_rng(3)
-    rows = [([float(a)], int(c), float(5 * a + [1, 4, -2][c] + rng.normal()))
-            for a, c in zip(rng.normal(size=60), rng.integers(0, 3, size=60))]
-    df = spark.createDataFrame(rows, "xnum array<double>, cat_idx int, label double")
-    model = fit_least_squares(df, 1, 3)
-    x = np.array([[r[0][0]] + [1.0 if r[1] == j else 0.0 for j in range(3)] for r in rows])
-    y = np.array([r[2] for r in rows])
+def _dense_solution(x, y):
+    """Smallest coefficients (the intercept left out) of all with the least squared error."""
     xm, ym = x.mean(0), y.mean()
     coef = np.linalg.lstsq(x - xm, y - ym, rcond=None)[0]
-    want = x @ coef + (ym - xm @ coef)
-    got = [r.p for r in df.select(model.predict_compact(F.col("xnum"), F.col("cat_idx")).alias("p")).collect()]
-    assert np.allclose(got, want, atol=1e-8)
-    unseen = spark.createDataFrame([([0.5], -1)], "xnum array<double>, cat_idx int")
-    p = unseen.select(model.predict_compact(F.col("xnum"), F.col("cat_idx")).alias("p")).first().p
-    assert p == pytest.approx(model.intercept + 0.5 * model.coefficients[0])
+    return coef, ym - xm @ coef
+
+
+def test_least_squares_category_terms_equal_dense_one_hot(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    # The second feature only varies between categories, the third repeats the first one.
+    rows = [([float(a), float(c == 1), 2.0 * float(a)], "xyz"[c], float(5 * a + [1, 4, -2][c] + rng.normal()))
+            for a, c in zip(rng.normal(size=60), rng.integers(0, 3, size=60))]
+    df = spark.createDataFrame(rows, "xnum array<double>, place string, label double").repartition(3)
+    fit_least_squares(df, "place").save(spark, str(tmp_path / "model"))
+    model = LeastSquaresModel.load(spark, str(tmp_path / "model"))
+    coef, intercept = _dense_solution(
+        np.array([r[0] + [float(r[1] == p) for p in "xyz"] for r in rows]), np.array([r[2] for r in rows]))
+    assert model.coefficients == pytest.approx(coef[:3].tolist(), abs=1e-8)
+    new = [([0.5, 1.0, 2.0], place) for place in ("x", "y", "z", "unseen", None)]
+    got = model.predict(spark.createDataFrame(new, "xnum array<double>, place string")).collect()
+    terms = {**dict(zip("xyz", coef[3:])), "unseen": 0.0, None: 0.0}
+    for row in got:
+        assert row.prediccion == pytest.approx(
+            intercept + np.dot(coef[:3], row.xnum) + terms[row.place], abs=1e-8)
 
 
 def test_score_batch_equals_linear_test_predictions(spark, small_dir, bundle):
@@ -127,36 +132,31 @@ def test_fit_diagnosis_thresholds(spark):
         "severe_overfit", "moderate_overfit", "balanced", "slight_underfit", "severe_underfit"]
 
 
-def test_best_round_patience():
-    # Lowest at round 100, then 60 rounds without a new lowest: the later dip is never reached.
-    curve = [10 - i * 0.1 for i in range(100)] + [0.5] * 60 + [0.05]
-    assert best_round(curve, patience=50) == 100
-    assert best_round([3.0] + [4.0] * 40 + [1.0], patience=50) == 42
-    assert best_round([3.0, 2.0, 1.0]) == 3
-
-
-def test_early_stop_keeps_the_best_round_count(bundle):
-    from demandlab.models.trees import fit_with_early_stop
-    prepared = bundle.prepared()
-    train = prepared.where(F.col("split") == "train")
-    valid = prepared.where(F.col("split") == "valid")
-    model, rounds = fit_with_early_stop(train, valid, patience=3, maxIter=12, maxDepth=3)
-    assert 1 <= rounds <= 12
-    assert model.getNumTrees == rounds
-
-
-def test_first_rounds_equal_a_shorter_fit(bundle, tmp_path):
-    from pyspark.ml.regression import GBTRegressionModel
-
-    from demandlab.models.trees import early_stop_boosting, first_rounds
-    train = bundle.prepared().where(F.col("split") == "train")
-    kept = first_rounds(early_stop_boosting(maxIter=5, maxDepth=3, stepSize=0.3).fit(train), 2)
-    kept.save(str(tmp_path / "kept"))
-    short = early_stop_boosting(maxIter=2, maxDepth=3, stepSize=0.3).fit(train)
-    total = lambda model: model.transform(train).agg(F.sum("prediccion")).first()[0]
-    expected = pytest.approx(total(short))
-    assert total(kept) == expected
-    assert total(GBTRegressionModel.load(str(tmp_path / "kept"))) == expected
+def test_boosting_stops_after_its_patience(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, [float(x)], float(x > 0) + rng.normal() / 4) for i, x in enumerate(rng.normal(size=400))]
+    df = (spark.createDataFrame(rows, "row_id long, x array<double>, label double")
+          .select("row_id", array_to_vector("x").alias("v"), "label").cache())
+    train, valid = df.where("row_id < 250"), df.where("row_id >= 250")
+    error = lambda model: model.transform(valid).agg(
+        F.sqrt(F.avg((F.col("label") - F.col("prediccion")) ** 2))).first()[0]
+    # Fast learning soon fits noise: the best round is early, and the fit must end 4 rounds later.
+    model, best = boost_until_flat(train, valid, rounds=40, patience=4, rate=0.7, depth=4, stored_every=3)
+    assert best < 30 and model.getNumTrees == best + 1  # the first tree is the mean
+    longer, same = boost_until_flat(train, valid, rounds=best, patience=40, rate=0.7, depth=4, stored_every=5)
+    assert same == best and error(longer) == pytest.approx(error(model))
+    mean = boost_until_flat(train, valid, rounds=1, rate=0.0)[0]
+    assert error(model) < 0.8 * error(mean)
+
+
+def test_ranking_of_equal_and_unknown_errors(spark):
+    rows = [("b", "valid", 2.0), ("a", "valid", 2.0), ("nan", "valid", float("nan")),
+            ("none", "valid", None), ("best", "valid", 1.0), ("best", "train", 9.0)]
+    metrics = spark.createDataFrame(rows, "model string, split string, rmse double").withColumns(
+        {name: F.lit(0.0) for name in ("mae", "r2", "mape")})
+    got = training.rank_models(metrics).orderBy("position").collect()
+    assert [r.model for r in got] == ["best", "a", "b", "nan", "none"]
+    assert [r.chosen for r in got] == [True] + [False] * 4
 
 
 def test_a_changed_nested_file_gives_a_new_bundle(spark, tmp_path):
