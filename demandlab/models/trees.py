@@ -87,8 +87,10 @@ def boost_until_flat(train: DataFrame, valid: DataFrame, rounds: int = 500, pati
         mask = ElementwiseProduct(inputCol="whole", outputCol="v", scalingVec=Vectors.dense(
             [float(i in chosen) for i in range(size)]))
         drawn = F.pmod(F.xxhash64("row_id", F.lit(seed), F.lit(number)), F.lit(1 << 20)) < share * (1 << 20)
-        tree = _tree(depth, least, seed + number).fit(
-            mask.transform(rest.where(F.col("fitted") & drawn).withColumnRenamed("v", "whole")))
+        sample = mask.transform(rest.where(F.col("fitted") & drawn).withColumnRenamed("v", "whole")
+                                ).select("v", "label").persist()  # a fit reads it several times
+        tree = _tree(depth, least, seed + number).fit(sample)
+        sample.unpersist()
         trees.append(tree)
         weights.append(rate)
         block.append(tree)
