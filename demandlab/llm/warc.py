@@ -10,8 +10,8 @@ smallest id is the ``response``, the others are ``revisit`` records that refer t
 page has an empty payload.
 
 Every record starts with the identifier of its archive's description, which is drawn anew for
-each archive, so record borders can't be confused with page contents and archives can be split
-between tasks at any place.
+each archive, so record borders can't be confused with page contents. Each task writes a
+compressed file of its own, so reading is spread as writing was.
 """
 
 from __future__ import annotations
@@ -64,12 +64,14 @@ def write_archive(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
     """
     archive = f"<urn:uuid:{uuid.uuid4()}>"
     html = F.when(F.col("first") == F.col("page_id"), F.coalesce("html", F.lit(""))).otherwise("")
-    chunks = F.greatest(F.lit(1), F.ceil(F.length(html) / chunk_chars)).cast("int")
+    # One pass over a long payload, whatever the number of its chunks.
+    blocks = F.when(F.length("html") > chunk_chars, F.regexp_extract_all(
+        "html", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))).otherwise(F.array("html"))
     rows = (pages.select("page_id", "url", "html").join(_records(pages, least_bytes), "page_id")
-            .withColumns({"html": html, "chunks": chunks})
-            .withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks"))))
-    block = F.when(F.col("chunks") == 1, F.col("html")).otherwise(
-        F.substring("html", (F.col("chunk") - 1) * chunk_chars + 1, F.lit(chunk_chars)))
+            .withColumn("html", html).withColumn("blocks", blocks)
+            .select("page_id", "url", "digest", "size", "first", F.size("blocks").alias("chunks"),
+                    F.posexplode("blocks").alias("chunk", "block"))
+            .withColumn("chunk", F.col("chunk") + 1))
     revisit = F.col("first") != F.col("page_id")
     kind = (F.when(revisit, "revisit").when(F.col("chunk") > 1, "continuation")
             .otherwise("response"))
@@ -91,11 +93,11 @@ def write_archive(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
     }
     lines = [F.concat(F.lit(f"\r\n{field}: "), value.cast("string"))
              for field, value in fields.items()]
-    (rows.withColumn("block", block)
+    (rows
      .select((F.col("chunks") > 1).alias("chunked"),
              F.concat(F.lit(_VERSION + archive), F.concat_ws("", *lines), F.lit(_BORDER),
                       "block").alias("value"))
-     .write.partitionBy("chunked").option("lineSep", _BORDER).text(path))
+     .write.partitionBy("chunked").text(path, compression="gzip", lineSep=_BORDER))
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from demandlab.llm.nearest import nearest_neighbours
 from demandlab.llm.url_filter import RULES, judge_urls
-from demandlab.llm.warc import archive_pages
+from demandlab.llm.warc import archive_pages, read_chunks, write_archive
 
 PAGES = "page_id bigint, url string, html string, digest string"
 
@@ -28,6 +30,32 @@ def test_archives_keep_payloads_and_refer_to_repeats(spark):
     assert archive_pages(pages.where("page_id < 0")).count() == 0
 
 
+def test_empty_pages_repeat_each_other_too(spark):
+    pages = spark.createDataFrame([(i, "u", h, "x") for i, h in enumerate(["a", None, "", "b", ""])], PAGES)
+    rows = sorted(archive_pages(pages, least_bytes=0).collect())
+    assert [(r.page_id, r.record_type, r.refers_to) for r in rows] == [
+        (0, "response", None), (1, "response", None), (2, "revisit", 1), (3, "response", None),
+        (4, "revisit", 1)]
+
+
+def test_chunks_join_to_the_payload_and_take_linear_time(spark, tmp_path):
+    texts = ["💡é\n" * 1000, "x" * 100, "y" * 101]
+    pages = spark.createDataFrame([(i, "u", t, "x") for i, t in enumerate(texts)], PAGES)
+    write_archive(pages, str(tmp_path / "small"), chunk_chars=100)
+    chunks = read_chunks(spark, str(tmp_path / "small")).orderBy("page_id", "chunk").collect()
+    assert [b"".join(c.data for c in chunks if c.page_id == i) for i in range(3)] == [
+        t.encode() for t in texts]
+    assert [sum(c.page_id == i for c in chunks) for i in range(3)] == [30, 1, 2]
+    seconds = []
+    for size in (4, 4, 32):  # million characters; the first run warms up
+        page = spark.range(1).select(F.col("id").alias("page_id"), F.lit("u").alias("url"),
+                                     F.expr(f"repeat('0123456789é ', {size * 10 ** 6 // 12})").alias("html"))
+        start = time.perf_counter()
+        write_archive(page, str(tmp_path / f"{size}-{len(seconds)}"))
+        seconds.append(time.perf_counter() - start)
+    assert seconds[2] < 16 * seconds[1]  # eight times the size; square time would be 64 times
+
+
 def test_rules_decide_first_and_templates_the_rest(spark):
     urls = [None, "", "x", "a://B.NET/?q", "a://net", "http://example.net/en/1", "http://o.org/fr/",
             "http://badexample.com/de/"]
