@@ -129,22 +129,34 @@ def solve(total: np.ndarray, sums: np.ndarray, means: np.ndarray) -> tuple[np.nd
     return coefficients, float((means[0, 1] - means[0, 2:] @ coefficients) / means[0, 0])
 
 
-def fit_least_squares(rows: DataFrame, category: str | None = None,
-                      label: str = "label") -> LeastSquaresModel:
-    """Fit on rows with a label; they carry ``xnum`` and, if named, a category's column."""
-    keys = [category or "_all"]
-    table = rows if category else rows.withColumn("_all", F.lit(0))
-    products = materialize(products_by(table, keys, label))
+def fit_products(products: DataFrame, category: str | None, kept: list[int] | None = None
+                 ) -> LeastSquaresModel:
+    """Fit from the sums of ``products_by``, on the features at the places ``kept`` alone.
+
+    The other features get the coefficient 0, so models of different feature sets come from one
+    pass over the rows and score the same arrays.
+    """
     found = (products.select("sums").mapInArrow(_spread, "sums array<double>")
              .select(Summarizer.sum(array_to_vector("sums")).alias("sums"))
              .select(vector_to_array("sums").alias("sums")).first())
     if found is None or not found.sums:
         return LeastSquaresModel([], 0.0)
     size = round((len(found.sums) / 3) ** 0.5)
-    coefficients, intercept = solve(*np.array(found.sums).reshape(3, size, size))
+    places = np.arange(size - 2) if kept is None else np.array(kept, int)
+    used = np.concatenate([[0, 1], places + 2])
+    chosen, intercept = solve(*np.array(found.sums).reshape(3, size, size)[:, used][:, :, used])
+    coefficients = np.zeros(size - 2)
+    coefficients[places] = chosen
     model = LeastSquaresModel(coefficients.tolist(), intercept, category)
     if category:
         mean = F.transform(F.slice("sums", 3, size - 2), lambda s: s / F.col("sums")[0])
         model.terms = products.where(F.col(category).isNotNull()).select(
             category, (F.col("sums")[1] / F.col("sums")[0] - model.numeric_part(mean)).alias(TERM))
     return model
+
+
+def fit_least_squares(rows: DataFrame, category: str | None = None,
+                      label: str = "label") -> LeastSquaresModel:
+    """Fit on rows with a label; they carry ``xnum`` and, if named, a category's column."""
+    table = rows if category else rows.withColumn("_all", F.lit(0))
+    return fit_products(materialize(products_by(table, [category or "_all"], label)), category)

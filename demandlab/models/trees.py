@@ -18,6 +18,12 @@ from demandlab.session import materialize
 SEED = 42
 
 
+def bins(rows: DataFrame, column: str = "v") -> int:
+    """Bins that a tree fit needs: MLlib's default, or one for each value of a category."""
+    attributes = rows.schema[column].metadata.get("ml_attr", {}).get("attrs", {})
+    return max([32, *(a.get("num_vals", 0) for a in attributes.get("nominal", []))])
+
+
 def random_forest(**overrides) -> RandomForestRegressor:
     """100 bootstrapped trees, depth <= 10, every feature tried at each split.
 
@@ -51,10 +57,10 @@ def ensemble(trees: list, weights: list[float]) -> GBTRegressionModel:
     return model.setFeaturesCol("v").setPredictionCol("prediccion")
 
 
-def _tree(depth: int, least: int, seed: int) -> DecisionTreeRegressor:
+def _tree(depth: int, least: int, seed: int, max_bins: int = 32) -> DecisionTreeRegressor:
     return DecisionTreeRegressor(
         featuresCol="v", labelCol="label", predictionCol="prediccion", maxDepth=depth,
-        minInstancesPerNode=least, maxMemoryInMB=1024, seed=seed)
+        minInstancesPerNode=least, maxMemoryInMB=1024, maxBins=max_bins, seed=seed)
 
 
 def boost_until_flat(train: DataFrame, valid: DataFrame, rounds: int = 500, patience: int = 50,
@@ -69,7 +75,8 @@ def boost_until_flat(train: DataFrame, valid: DataFrame, rounds: int = 500, pati
     """
     both = (train.select("row_id", "v", "label", F.lit(True).alias("fitted"))
             .unionByName(valid.select("row_id", "v", "label", F.lit(False).alias("fitted"))))
-    trees, weights = [_tree(0, 1, seed).fit(train.select("v", "label"))], [1.0]
+    attributes, max_bins = train.schema["v"].metadata, bins(train)
+    trees, weights = [_tree(0, 1, seed, max_bins).fit(train.select("v", "label"))], [1.0]
     state = materialize(trees[0].transform(both)
                         .withColumn("label", F.col("label") - F.col("prediccion")).drop("prediccion"))
     size = trees[0].numFeatures
@@ -88,8 +95,8 @@ def boost_until_flat(train: DataFrame, valid: DataFrame, rounds: int = 500, pati
             [float(i in chosen) for i in range(size)]))
         drawn = F.pmod(F.xxhash64("row_id", F.lit(seed), F.lit(number)), F.lit(1 << 20)) < share * (1 << 20)
         sample = mask.transform(rest.where(F.col("fitted") & drawn).withColumnRenamed("v", "whole")
-                                ).select("v", "label").persist()  # a fit reads it several times
-        tree = _tree(depth, least, seed + number).fit(sample)
+                                ).select("v", "label").withMetadata("v", attributes).persist()
+        tree = _tree(depth, least, seed + number, max_bins).fit(sample)  # reads it several times
         sample.unpersist()
         trees.append(tree)
         weights.append(rate)

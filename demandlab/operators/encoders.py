@@ -84,11 +84,21 @@ def profile_encode(panel: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     out = out.withColumns(filled)
     return out.withColumns({
-        "volatility": F.col("std") / (F.col("mean") + 1),
-        "normalized_demand": F.col("mean") / (F.col("lm_mean") + 1),
+        "volatility": F.try_divide("std", F.col("mean") + 1),
+        "normalized_demand": F.try_divide("mean", F.col("lm_mean") + 1),
     })
 
 
+def weekday_mean(rows: DataFrame, train: DataFrame, output: str = "expected") -> DataFrame:
+    """``rows`` with the train mean of their series and weekday, or that of all train rows."""
+    means = (train.where(F.col("linea").isNotNull() & F.col("municipio").isNotNull()
+                         & F.col("dia_semana").isNotNull())
+             .groupBy(*PROFILE_KEYS).agg(F.avg("cantidad").alias("_mean")))
+    overall = train.select(F.avg("cantidad")).scalar()
+    return (rows.join(means, list(PROFILE_KEYS), "left")
+            .withColumn(output, F.coalesce("_mean", overall)).drop("_mean"))
+
+
 PROFILE_ENCODE_COLUMNS = ROW_ID + (
     "dia_semana", "mean", "std", "median", "min", "max", "count", "lm_mean", "lm_std",
     "lm_median", "ld_mean", "ld_std", "md_mean", "md_std", "volatility", "normalized_demand")

@@ -17,6 +17,7 @@ from demandlab.functions.bands import (
 from demandlab.functions.calendar import (
     DAY_NAMES, DAY_SHORT_NAMES, MONTH_SHORT_NAMES, cyclic_columns, label_at,
     month_label, monday_of_week)
+from demandlab.operators.ranking import ranked
 from demandlab.operators.cleaning import with_clean
 
 ALL_MUNICIPIOS = "Todos"
@@ -283,8 +284,8 @@ def distinct_options(ridership: DataFrame) -> DataFrame:
     values = (raw.select("field", F.trim("raw", F.lit(" \t\n\x0b\f\r")).alias("value"))
               .where(F.col("value") != "")
               .distinct())
-    return values.withColumn(
-        "position", F.row_number().over(Window.partitionBy("field").orderBy("value")).cast("int"))
+    return ranked(values, ["field"], ["value"]).select(
+        "field", "value", (F.col("rank") + 1).cast("int").alias("position"))
 
 
 def line_municipalities(clean: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.operators.series import last_rows
+
 HORIZON_DAYS = 16
 TOP_TIMELINE = 10
 TOP_HEATMAP = 15
@@ -107,6 +109,25 @@ def attach_weather(grid: DataFrame, centroids: DataFrame, weather_days: DataFram
     return located.join(latest_weather(weather_days), ["lat", "lon", "fuente", "fecha"], "left")
 
 
+def network_grid(clean: DataFrame, attributes: DataFrame, past: DataFrame,
+                 horizon_days: int = HORIZON_DAYS, lag: int = 28) -> DataFrame:
+    """Every series and each of the next ``horizon_days`` days, with the count ``lag`` rows before.
+
+    ``past`` has all dated rows of the series that lags are counted on. If the coming days follow
+    a series' last row one by one, day d looks back at the row in place ``lag + 1 - d`` from the
+    end. Series that ended long ago are included; ``last_day`` tells them.
+    """
+    last = last_service_day(clean)
+    recent = last_rows(past, lag).select(
+        "linea", "municipio", F.date_add(last, lag + 1 - F.col("place")).alias("fecha"),
+        F.col("cantidad").cast("double").alias("lag_28"))
+    ended = (clean.groupBy("linea", "municipio").agg(F.max("fecha").alias("last_day")))
+    days = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
+    return (attributes.select("linea", "municipio", "provincia")
+            .join(ended, ["linea", "municipio"], "left").withColumn("fecha", days)
+            .join(recent, ["linea", "municipio", "fecha"], "left"))
+
+
 WEATHER_GRID_COLUMNS = ("request_id", "municipio", "fecha", "lat", "lon", "fuente",
                         "tmax", "tmin", "precip", "viento")
 

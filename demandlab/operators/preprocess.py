@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,24 +154,19 @@ class Preprocessing:
         return packed.withColumn(output, dense).drop("xnum", CATEGORY)
 
     def vectors(self, compact: DataFrame, output: str = "v") -> DataFrame:
-        """MLlib feature vectors from the compact form: numeric block, then a sparse one-hot.
+        """MLlib feature vectors from the compact form: numeric features, then the municipality.
 
-        The category count is declared in the column metadata (with one extra
-        slot for unseen values, dropped by the encoder), so an unseen value
-        gives all zeros and no pass over the data is needed to size the block.
+        Trees read the municipality as one categorical feature (declared in the column's metadata)
+        rather than as an indicator for each, so the work of a fit doesn't grow with their number.
+        Municipalities that training never saw share one extra code.
         """
-        from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-        from pyspark.ml.functions import array_to_vector
         k = len(self.categories)
-        compact = compact.withColumn("cat_idx", self.category_index(F.col(CATEGORY)))
+        index = self.category_index(F.col(CATEGORY))
         meta = {"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": "cat_code"}}
-        code = (F.when(F.col("cat_idx") < 0, F.lit(k)).otherwise(F.col("cat_idx"))
-                .cast("double").alias("cat_code", metadata=meta))
+        code = F.when(index < 0, F.lit(k)).otherwise(index).cast("double").alias("cat_code", metadata=meta)
         staged = compact.select("*", code, array_to_vector("xnum").alias("xnum_v"))
-        encoded = OneHotEncoder(inputCols=["cat_code"], outputCols=["cat_vec"],
-                                dropLast=True).fit(staged).transform(staged)
-        return (VectorAssembler(inputCols=["xnum_v", "cat_vec"], outputCol=output)
-                .transform(encoded).drop("cat_code", "xnum_v", "cat_vec"))
+        return (VectorAssembler(inputCols=["xnum_v", "cat_code"], outputCol=output)
+                .transform(staged).drop("cat_code", "xnum_v"))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)

@@ -23,11 +23,12 @@ TIEBREAK_COLUMNS = ("empresa", "provincia", "tipo_transporte", "tmax", "tmin", "
                     "viento", "is_feriado", "tipo_feriado", "nombre_feriado")
 
 
-def series_order(target: str = "cantidad", columns=()):
+def series_order(target: str = "cantidad", columns=(), latest_first: bool = False):
     """Row order inside a series: day (nulls last), delivery time, batch, target, then ties."""
-    ties = [F.col(c).asc() for c in TIEBREAK_COLUMNS if c in columns]
-    return [F.col("fecha").asc_nulls_last(), F.col("recibido_en").asc(), F.col("lote").asc(),
-            F.col(target).asc(), *ties]
+    names = ["recibido_en", "lote", target, *[c for c in TIEBREAK_COLUMNS if c in columns]]
+    if latest_first:
+        return [F.col("fecha").desc_nulls_first(), *[F.col(c).desc() for c in names]]
+    return [F.col("fecha").asc_nulls_last(), *[F.col(c).asc() for c in names]]
 
 
 def series_window(keys=SERIES_KEY, target: str = "cantidad", columns=()):
@@ -78,6 +79,17 @@ def series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str =
         {f"has_lag_{k}": F.col(f"lag_{k}").isNull().cast("int") for k in lags})
 
 
+def last_rows(df: DataFrame, count: int, keys=SERIES_KEY) -> DataFrame:
+    """The last ``count`` rows of every series, with their place from the end as ``place``.
+
+    Spark applies the limit before the shuffle as well, so each task sends a series' last few
+    rows at most.
+    """
+    order = series_order(columns=df.columns, latest_first=True)
+    return (df.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("place") <= count))
+
+
 LAG_COLUMNS = ("linea", "municipio", "fecha", "recibido_en", "cantidad",
                "lag_1", "has_lag_1", "lag_7", "has_lag_7", "lag_28", "has_lag_28")
 ROLLING_COLUMNS = ("linea", "municipio", "fecha", "recibido_en", "cantidad", "roll_7", "roll_28")

@@ -1,89 +1,97 @@
-"""A stored current panel, merged one delivery batch at a time.
-
-The panel is Parquet partitioned by service month. A merge touches only the
-months present in the batch: those partitions are read (partition pruning),
-merged with the batch by the latest-delivery-wins rule, staged under the
-checkpoint folder to cut the lineage, and written back with dynamic partition
-overwrite. Because the rule is idempotent, replaying a batch after a failure
-or re-delivering a file changes nothing. Rows with an unparseable date or a
-missing key are appended to a quarantine folder with the reason.
+"""A stored current panel that grows by delivery batches.
+
+Every batch is added as a folder of its own, partitioned by service month; nothing is ever
+rewritten, so a job that stops half-way loses nothing and readers never see a month missing.
+The latest-delivery-wins rule is applied when the panel is read. As it gives the same panel
+whatever is delivered twice or in another order, a batch may simply be added again after a
+failure. ``compact_panel`` writes the winners to a fresh store when batches have become many.
+Rows with an unparseable date or a missing key go to a quarantine folder with the reason.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandlab.operators.merge import (
     PANEL_COLUMNS, latest_per_key, quarantined_rows, split_mergeable)
-from demandlab.plans.storage import has_partitions, remove_own_folder
-from demandlab.session import work_dir
+from demandlab.sources.tables import RIDERSHIP_SCHEMA
 
 MONTH_COLUMN = "service_month"
 QUARANTINE_DIR = "_quarantine"
+_TYPES = {field.name: field.dataType for field in RIDERSHIP_SCHEMA} | {"fecha": T.DateType()}
+_STORED = T.StructType([T.StructField(c, _TYPES[c]) for c in PANEL_COLUMNS]
+                       + [T.StructField(c, T.StringType()) for c in ("batch", MONTH_COLUMN)])
 
 
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.date_format("fecha", "yyyy-MM"))
 
 
-def read_panel(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored current panel (panel columns only)."""
-    return spark.read.parquet(store_path).select(*PANEL_COLUMNS)
+def read_panel(spark: SparkSession, store_path: str, months: list[str] | None = None) -> DataFrame:
+    """The stored current panel: the winners of all batches, of the given service months only."""
+    rows = spark.read.schema(_STORED).parquet(store_path)
+    if months is not None:
+        rows = rows.where(F.col(MONTH_COLUMN).isin(months))
+    return latest_per_key(rows.select(*PANEL_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(f"{store_path}/{QUARANTINE_DIR}").distinct()
 
 
+def _add(winners: DataFrame, store_path: str) -> str:
+    """Store winners as one more batch, a large month split over several tasks."""
+    path = f"{store_path}/batch={uuid.uuid4().hex}"
+    (_with_month(winners).repartitionByRange(MONTH_COLUMN, "linea", "municipio")
+     .write.partitionBy(MONTH_COLUMN).parquet(path))
+    return path
+
+
 def merge_into_panel(spark: SparkSession, delivered: DataFrame, store_path: str) -> list[str]:
     """Merge a batch of delivered rows into the stored panel; returns the months touched."""
-    staging = work_dir(spark, "staging")
     good, _ = split_mergeable(delivered)
     quarantined_rows(delivered).write.mode("append").parquet(f"{store_path}/{QUARANTINE_DIR}")
-    _with_month(latest_per_key(good)).write.parquet(f"{staging}/batch")
-    batch = spark.read.parquet(f"{staging}/batch")
+    batch = spark.read.schema(_STORED).parquet(_add(latest_per_key(good), store_path))
     # The set of months in a batch is bounded by the calendar span.
-    months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
-    if months:
-        if has_partitions(spark, store_path, MONTH_COLUMN):
-            existing = (spark.read.parquet(store_path)
-                        .where(F.col(MONTH_COLUMN).isin(months)).select(*PANEL_COLUMNS))
-            merged = _with_month(latest_per_key(existing.unionByName(batch.select(*PANEL_COLUMNS))))
-            merged.write.parquet(f"{staging}/merged")
-            result = spark.read.parquet(f"{staging}/merged")
-        else:
-            result = batch
-        # Range partitioning keeps each month in few files while a large month
-        # is still split over several tasks.
-        (result.repartitionByRange(MONTH_COLUMN, "linea", "municipio").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH_COLUMN).parquet(store_path))
-    remove_own_folder(spark, staging)
-    return months
+    return [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect() if r[0]]
+
+
+def compact_panel(spark: SparkSession, store_path: str, new_store_path: str) -> None:
+    """Write the current panel as the single batch of a new store."""
+    _add(read_panel(spark, store_path), new_store_path)
 
 
 def refresh_line_daily_totals(spark: SparkSession, store_path: str, totals_path: str,
                               months: list[str]) -> None:
-    """Recompute per (day, line) totals for the given months from the stored panel."""
-    if not months:
-        return
-    panel = spark.read.parquet(store_path).where(F.col(MONTH_COLUMN).isin(months))
-    totals = line_daily_totals(panel).withColumn(MONTH_COLUMN, F.date_format("fecha", "yyyy-MM"))
-    staging = work_dir(spark, "staging")
-    totals.write.parquet(staging)
-    (spark.read.parquet(staging).repartitionByRange(MONTH_COLUMN, "linea").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_COLUMN).parquet(totals_path))
-    remove_own_folder(spark, staging)
-
-
-def line_daily_totals(panel: DataFrame) -> DataFrame:
-    """Per (fecha, linea): sum of winning cantidad and number of municipalities with one."""
-    return (panel.where(F.col("cantidad").isNotNull())
-            .groupBy("fecha", "linea")
-            .agg(F.sum("cantidad").cast("bigint").alias("total"),
-                 F.count(F.lit(1)).alias("municipios")))
+    """Add new totals per (day, line) for the given months, which replace their earlier ones."""
+    if months:
+        totals = line_daily_totals(read_panel(spark, store_path, months), keep_empty=True)
+        (_with_month(totals).repartitionByRange(MONTH_COLUMN, "linea")
+         .write.partitionBy(MONTH_COLUMN).parquet(f"{totals_path}/version={time.time_ns():020d}"))
+
+
+def read_line_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The latest stored totals of every month; days without any known count are left out."""
+    rows = spark.read.schema("fecha date, linea string, total bigint, municipios bigint, version string, "
+                             f"{MONTH_COLUMN} string").parquet(totals_path)
+    latest = rows.groupBy(MONTH_COLUMN).agg(F.max("version").alias("version"))
+    return (rows.join(latest, [MONTH_COLUMN, "version"]).where("municipios > 0")
+            .select("fecha", "linea", "total", "municipios"))
+
+
+def line_daily_totals(panel: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Per (fecha, linea): sum of winning cantidad and number of municipalities with one.
+
+    ``keep_empty`` keeps days whose counts are all null, with no municipality and a null total.
+    """
+    rows = panel if keep_empty else panel.where(F.col("cantidad").isNotNull())
+    return rows.groupBy("fecha", "linea").agg(F.sum("cantidad").cast("bigint").alias("total"),
+                                              F.count("cantidad").alias("municipios"))
 
 
 # DuckDB statement of the final line totals over the whole delivered table.

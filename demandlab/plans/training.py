@@ -35,7 +35,7 @@ EARLY_STOP = "Boosting Early Stop"
 MODEL_DIRS = {LINEAR: "linear", FOREST: "forest", BOOSTING: "boosting", EARLY_STOP: "early_stop"}
 SHIPPED_MODEL = LINEAR
 # Bumped whenever the stored bundle layout changes, so older bundles are not reused.
-BUNDLE_LAYOUT = 4
+BUNDLE_LAYOUT = 6
 ROW_COLUMNS = ("fecha", "linea", "municipio", "recibido_en", "split")
 PREDICTION_COLUMNS = ROW_COLUMNS + ("cantidad", "prediccion")
 
@@ -78,11 +78,7 @@ class Bundle:
         """Feature-panel rows with a split, the compact model inputs and their label."""
         path = f"{self.root}/prepared"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            panel = fp.tag_splits(fp.build_features(self.ridership)).where(
-                F.col("split").isNotNull())
-            staged = f"{self.root}/panel"
-            panel.write.mode("overwrite").parquet(staged)
-            panel = self.spark.read.parquet(staged)
+            panel = self.panel().where(F.col("split").isNotNull())
             state = fit_preprocessing(panel.where(F.col("split") == "train"))
             state.save(self.spark, f"{self.root}/preprocessing")
             (state.compact(panel).withColumn("label", F.col("cantidad").cast("double"))
@@ -95,9 +91,11 @@ class Bundle:
         return self.preprocessing().vectors(self.prepared())
 
     def panel(self) -> DataFrame:
-        """The stored feature panel with every row's split."""
-        self.prepared()
-        return self.spark.read.parquet(f"{self.root}/panel")
+        """The stored feature panel with every row's split (null for rows without a date)."""
+        path = f"{self.root}/panel"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            fp.tag_splits(fp.build_features(self.ridership)).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def preprocessing(self) -> Preprocessing:
         self.prepared()
@@ -128,7 +126,8 @@ class Bundle:
             (model, rounds), seconds = self._timed(lambda: trees.boost_until_flat(train, valid))
             model.write().overwrite().save(f"{path}/model")
         else:
-            estimator = trees.random_forest() if name == FOREST else trees.gradient_boosting()
+            kind = trees.random_forest if name == FOREST else trees.gradient_boosting
+            estimator = kind(maxBins=trees.bins(rows))
             model, seconds = self._timed(lambda: estimator.fit(train))
             model.write().overwrite().save(f"{path}/model")
         self.spark.createDataFrame(
@@ -155,7 +154,7 @@ class Bundle:
         model = self.model(name)
         if isinstance(model, LeastSquaresModel):
             return model.predict(rows)
-        return model.transform(self.preprocessing().vectors(rows)).drop("v", "cat_idx")
+        return model.transform(self.preprocessing().vectors(rows)).drop("v")
 
     def predictions(self, name: str) -> DataFrame:
         scored = self.score(name, self.prepared())

@@ -3,9 +3,7 @@
 Twenty settings are drawn (seeded) from the search space; each is scored by
 3-fold cross-validation on the training split, where the folds are three
 contiguous date blocks (cut at the 1/3 and 2/3 quantiles of training days,
-so a day is never divided). MLlib's ``CrossValidator`` fits the folds,
-several at a time, and keeps the sub-models so their training-fold error is
-reported too. The best setting is refit on all training rows as explicit
+so a day is never divided). The best setting is refit on all training rows as explicit
 bootstrap bags: each bag's row weights are Poisson draws derived from a hash
 of (row, bag, seed), which makes bag membership visible for the out-of-bag
 score and independent of partitioning.
@@ -19,14 +17,11 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import Window
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlab.functions.metrics import regression_metric_columns
+from demandlab.models.trees import bins
 
 # Forest search space: trees, depth, min rows per leaf, min rows to split,
 # features per split, row sample, max leaves, min impurity decrease.
@@ -43,7 +38,7 @@ SEARCH_SPACE = {
 N_SETTINGS = 20
 SEED = 42
 FOLDS = 3
-SPEED = dict(maxMemoryInMB=1024, cacheNodeIds=True, maxBins=32)
+SPEED = dict(maxMemoryInMB=1024)
 
 
 def draw_settings(n: int = N_SETTINGS, seed: int = SEED) -> list[dict]:
@@ -55,7 +50,9 @@ def draw_settings(n: int = N_SETTINGS, seed: int = SEED) -> list[dict]:
 
 
 def setting_text(setting: dict) -> str:
-    return json.dumps(setting, sort_keys=True)
+    """A setting's values as JSON; ``not_applied`` names those that MLlib forests can't honour."""
+    ignored = {"not_applied": ["max_leaf_nodes"]} if setting["max_leaf_nodes"] else {}
+    return json.dumps(setting | ignored, sort_keys=True)
 
 
 def forest_params(setting: dict) -> dict:
@@ -85,25 +82,34 @@ def with_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     return train.withColumn("fold", fold.cast("int"))
 
 
+def fold_errors(folded: DataFrame, setting: dict, fold: int) -> tuple[float, float]:
+    """RMSE on the held-out fold and on the others, of a forest fitted on the others."""
+    forest = RandomForestRegressor(featuresCol="v", labelCol="label", maxBins=bins(folded),
+                                   **forest_params(setting), **SPEED)
+    held = F.col("fold") == fold
+    error = F.col("label") - F.col("prediction")
+    scored = forest.fit(folded.where(~held)).transform(folded)
+    rmse = {r["held"]: r["rmse"] for r in scored.groupBy(held.alias("held"))
+            .agg(F.sqrt(F.avg(error * error)).alias("rmse")).collect()}
+    return rmse.get(True, math.nan), rmse.get(False, math.nan)
+
+
 def cross_validate(train: DataFrame, settings: list[dict], parallelism: int = 8) -> DataFrame:
-    """cv_rmse (held-out folds) and train_rmse (training folds) per setting, ranked."""
-    spark = train.sparkSession
+    """cv_rmse (held-out folds) and train_rmse (training folds) per setting, ranked.
+
+    Several forests are fitted at a time; each is scored and dropped at once.
+    """
     folded = with_folds(train).select("v", "label", "fold").cache()
-    base = RandomForestRegressor(featuresCol="v", labelCol="label", **SPEED)
-    grid = [{getattr(base, k): v for k, v in forest_params(s).items()} for s in settings]
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(estimator=base, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, collectSubModels=True)
-    model = cv.fit(folded)
-    rows = []
-    for i, s in enumerate(settings):
-        train_scores = []
-        for k in range(FOLDS):
-            sub = model.subModels[k][i]
-            train_scores.append(evaluator.evaluate(sub.transform(folded.where(F.col("fold") != k))))
-        rows.append((setting_text(s), float(model.avgMetrics[i]), float(sum(train_scores) / FOLDS)))
+    jobs = [(s, fold) for s in settings for fold in range(FOLDS)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        errors = list(pool.map(lambda job: fold_errors(folded, *job), jobs))
     folded.unpersist()
-    table = spark.createDataFrame(rows, "setting string, cv_rmse double, train_rmse double")
+    rows = []
+    for i, setting in enumerate(settings):
+        held, others = zip(*errors[FOLDS * i:FOLDS * (i + 1)], strict=True)
+        rows.append((setting_text(setting), sum(held) / FOLDS, sum(others) / FOLDS))
+    table = train.sparkSession.createDataFrame(
+        rows, "setting string, cv_rmse double, train_rmse double")
     rank = F.row_number().over(Window.orderBy("cv_rmse", "setting"))
     return table.withColumn("rank", rank.cast("int"))
 
@@ -138,6 +144,7 @@ class BaggedForest:
         params = forest_params(self.setting)
         rate = params["subsamplingRate"]
         rows = train.select("row_id", "v", "label").cache()
+        max_bins = bins(rows)
 
         def fit_tree(t: int):
             bag = rows.withColumn("w", bag_weight(t, rate, self.seed)).where(F.col("w") > 0)
@@ -146,7 +153,7 @@ class BaggedForest:
                 subsamplingRate=1.0, maxDepth=params["maxDepth"],
                 minInstancesPerNode=params["minInstancesPerNode"],
                 featureSubsetStrategy=params["featureSubsetStrategy"],
-                minInfoGain=params["minInfoGain"], seed=self.seed + t, **SPEED)
+                minInfoGain=params["minInfoGain"], seed=self.seed + t, maxBins=max_bins, **SPEED)
             return est.fit(bag)
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -16,16 +16,15 @@ from demandlab.plans.panel_store import merge_into_panel, refresh_line_daily_tot
 from demandlab.sources.tables import RIDERSHIP_SCHEMA
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """A streaming DataFrame over delivered files in ``source_dir``."""
-    reader = (spark.readStream.schema(RIDERSHIP_SCHEMA)
-              .option("pathGlobFilter", file_glob))
+def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """A streaming DataFrame over ``source``, a folder of delivered files or a single one."""
+    reader = spark.readStream.schema(RIDERSHIP_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.format(fmt).load(source_dir)
+    return reader.format(fmt).load(source)
 
 
 def run_panel_stream(spark: SparkSession, deliveries: DataFrame, store_path: str,
@@ -33,8 +32,8 @@ def run_panel_stream(spark: SparkSession, deliveries: DataFrame, store_path: str
                      available_now: bool = True):
     """Start (or resume) the merge stream; with ``available_now`` it runs until caught up.
 
-    When ``totals_path`` is given, per (day, line) totals for every month a
-    batch touched are recomputed from the stored panel after the merge.
+    When ``totals_path`` is given, per (day, line) totals of every month a batch touched are
+    added there after the merge; ``read_line_daily_totals`` reads the current ones.
     """
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession

@@ -8,9 +8,11 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
+from demandlab.jobs import forecast
 from demandlab.jobs import quality as jobs
 from demandlab.jobs.common import clean, ridership
-from demandlab.operators import audits, merge
+from demandlab.operators import anomalies, audits, explore, merge
+from demandlab.operators.forecast import latest_weather
 from demandlab.plans import panel_store
 from demandlab.streaming.deliveries import delivery_stream, run_panel_stream
 from tests.oracle import assert_same, duck
@@ -62,8 +64,7 @@ def test_stream_resumes_without_loss_or_double_count(spark, odd_dir):
     want = merge.current_panel(ridership(spark, odd_dir))
     assert stored.count() == want.count()
     assert stored.exceptAll(want).count() == 0
-    got_totals = spark.read.parquet(totals).select("fecha", "linea", "total", "municipios")
-    assert_same(got_totals, duck(odd_dir), panel_store.LINE_DAILY_TOTALS_SQL)
+    assert_same(panel_store.read_line_daily_totals(spark, totals), duck(odd_dir), panel_store.LINE_DAILY_TOTALS_SQL)
 
 
 def test_stream_restart_on_same_checkpoint(spark, odd_dir):
@@ -156,3 +157,109 @@ def test_late_arrivals_count_utc_days_in_any_session_zone(spark, small_dir):
         assert rows() == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_snapshots_at_several_cutoffs(spark, odd_dir):
+    assert_same(jobs.panel_as_of_cutoffs(spark, odd_dir), duck(odd_dir), merge.PANEL_AS_OF_CUTOFFS_SQL)
+    times = [pd.Timestamp(t) for t in ("2022-03-01", "2019-01-01", "2022-03-01", "2050-01-01", "2000-01-01")]
+    several = jobs.panel_as_of_cutoffs(spark, odd_dir, times)
+    for time in set(times):
+        one = jobs.panel_as_of(spark, odd_dir, time)
+        same = several.where(F.col("cutoff") == F.lit(time)).drop("cutoff")
+        assert same.exceptAll(one).count() == 0 and one.exceptAll(same).count() == 0
+
+
+def test_anomalies_match_duckdb_and_ignore_redelivery(spark, odd_dir, small_dir):
+    for folder in (odd_dir, small_dir):
+        assert_same(jobs.demand_anomalies(spark, folder), duck(folder), anomalies.DEMAND_ANOMALIES_SQL)
+    raw = ridership(spark, small_dir)
+    once = anomalies.demand_anomalies(merge.current_panel(raw))
+    twice = anomalies.demand_anomalies(merge.current_panel(raw.unionByName(raw)))
+    assert once.count() > 0 and once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_counts_at_a_limit_are_no_anomalies(spark):
+    days = [(f"2024-01-{d:02d}", v) for d, v in ((1, 100), (8, 500), (15, 100), (22, 20), (29, 100))]
+    rows = spark.createDataFrame(days, "fecha string, cantidad long").select(
+        F.to_date("fecha").alias("fecha"), F.lit("L").alias("linea"), F.lit("m").alias("municipio"), "cantidad")
+    assert anomalies.demand_anomalies(rows).count() == 0
+    more = rows.withColumn("cantidad", F.when(F.col("cantidad") == 500, 501).otherwise(F.col("cantidad")))
+    found = anomalies.demand_anomalies(more).first()
+    assert (found.reason, found.neighbours, found.expected) == ("high", 4, 100.0)
+
+
+def test_recovered_weather_equals_a_search_row_by_row(spark, small_dir, tmp_path):
+    got = jobs.recover_missing_weather(spark, small_dir, str(tmp_path))
+    raw = merge.with_typed_key(ridership(spark, small_dir)).withColumnRenamed("fecha", "day")
+    panel = clean(spark, small_dir)
+    home = {(r.linea, r.municipio): r.provincia for r in explore.default_attributes(panel).collect()}
+    place = {(r.municipio, r.provincia): (r.lat, r.lon)
+             for r in forecast.centroids(spark, small_dir, panel).collect()}
+    seen = {(r.lat, r.lon, r.fecha): r for r in latest_weather(
+        forecast.parse_weather_payloads(spark, small_dir)).where("fuente = 'archive'").collect()}
+    rows, known = raw.collect(), {}
+    missing = lambda v: v is None or v != v
+    measures = ("tmax", "tmin", "precip", "viento")
+    for r in rows:
+        for m in measures:
+            if not missing(r[m]):
+                known.setdefault((r.day, r.municipio, m), []).append(r[m])
+    want, filled = [], 0
+    for r in rows:
+        values = []
+        for m in measures:
+            value = None if missing(r[m]) else r[m]
+            if value is None and r.day and r.municipio:
+                others = known.get((r.day, r.municipio, m), [])
+                value = min(set(others), key=lambda v: (-others.count(v), v), default=None)
+                if value is None and r.linea:
+                    spot = place.get((r.municipio, home.get((r.linea, r.municipio))), (None, None))
+                    value = getattr(seen.get((*spot, r.day)), m, None)
+            values.append(value)
+        gained = sum(missing(r[m]) and v is not None for m, v in zip(measures, values))
+        filled += gained
+        want.append((r.day, r.linea, r.municipio, r.cantidad, r.recibido_en, r.lote, *values, gained))
+    assert filled > 0
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    again = clean(spark, str(tmp_path))  # the stored table can be ingested
+    assert again.count() > panel.count()
+
+
+def _deliver(spark, folder, *rows):
+    """Append deliveries of one line and municipality: (day, count, day of delivery)."""
+    table = spark.createDataFrame(rows, "fecha string, cantidad long, recibido string").select(
+        "fecha", F.lit("L").alias("linea"), F.lit("m").alias("municipio"), "cantidad",
+        F.to_timestamp("recibido").alias("recibido_en"), F.concat(F.lit("carga_"), "recibido").alias("lote"))
+    table.coalesce(1).write.mode("append").parquet(f"{folder}/ridership.parquet")
+
+
+def test_streams_read_folders_of_files_and_go_on(spark, tmp_path):
+    folder, store = str(tmp_path), str(tmp_path / "store")
+    _deliver(spark, folder, ("2024-01-01", 10, "2024-01-02"), ("2024-02-01", 4, "2024-02-02"))
+    first = jobs.stream_line_daily_totals(spark, folder, store).collect()
+    assert sorted((str(r.fecha), r.total, r.municipios) for r in first) == [("2024-01-01", 10, 1), ("2024-02-01", 4, 1)]
+    # A correction to an unknown count takes the day's total away, though nothing else is left of that month.
+    _deliver(spark, folder, ("2024-01-01", None, "2024-03-01"))
+    second = jobs.stream_line_daily_totals(spark, folder, store).collect()
+    assert [(str(r.fecha), r.total) for r in second] == [("2024-02-01", 4)]
+    panel = jobs.stream_daily_counts(spark, folder).collect()
+    assert sorted((str(r.fecha), r.cantidad) for r in panel) == [("2024-01-01", None), ("2024-02-01", 4)]
+
+
+def test_a_merge_that_fails_leaves_the_panel_whole(spark, tmp_path, monkeypatch):
+    folder, store = str(tmp_path), str(tmp_path / "store")
+    _deliver(spark, folder, ("2024-01-01", 10, "2024-01-02"))
+    panel_store.merge_into_panel(spark, ridership(spark, folder), store)
+    broken = F.udf(lambda day: 1 // 0, "string")
+    with monkeypatch.context() as patch:
+        patch.setattr(panel_store, "_with_month", lambda df: df.withColumn("service_month", broken("fecha")))
+        _deliver(spark, folder, ("2024-01-01", 12, "2024-01-05"))
+        try:
+            panel_store.merge_into_panel(spark, ridership(spark, folder), store)
+        except Exception as error:
+            assert "ZeroDivisionError" in str(error)
+    assert [r.cantidad for r in panel_store.read_panel(spark, store).collect()] == [10]
+    panel_store.merge_into_panel(spark, ridership(spark, folder), store)  # the batch is merged again
+    assert [r.cantidad for r in panel_store.read_panel(spark, store).collect()] == [12]
+    panel_store.compact_panel(spark, store, str(tmp_path / "compact"))
+    assert [r.cantidad for r in panel_store.read_panel(spark, str(tmp_path / "compact")).collect()] == [12]
