@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from demandlab.llm.words import plain_words
 
 SHINGLE_WORDS = 5
+LEAST_WORDS = 3      # of an item that can leak
 MATCHES = "array<struct<item_id:bigint,containment:double>>"
 
 
@@ -91,8 +92,12 @@ def leaked_items(text: Column | str, sketches) -> Column:
 
 
 def item_blocks(items: DataFrame, threshold: float, block_bytes: int) -> Iterator[Sketches]:
-    """Sketches of the items, a block of bounded size at a time."""
-    sizes = (items.where("text is not null and item_id is not null")
+    """Sketches of the items, a block of bounded size at a time.
+
+    Items of fewer than ``LEAST_WORDS`` words are left out: they stand in texts by chance.
+    """
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    sizes = (items.where("text is not null and item_id is not null").where(words >= LEAST_WORDS)
              .select("item_id", "text", F.octet_length("text").alias("size"))
              .groupBy("text").agg(F.min("item_id").alias("item_id"), F.max("size").alias("size")))
     block, held = [], 0

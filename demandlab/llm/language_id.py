@@ -31,8 +31,9 @@ RESULT = "struct<lang:string,score:double,bits_per_byte:double>"
 class ContextCosts:
     """Bits for every byte after every context, by language.
 
-    Bytes that no sample holds share class 0. ``shorter`` has a row for each pair of
-    preceding classes, ``longer`` one for each triple that some sample holds.
+    Bytes that no sample holds share class 0. Costs are stored for the byte sequences that some
+    sample holds; any other byte costs the escapes down to a context that knows it. So the tables
+    grow with the bounded sample, not with all combinations of the languages' letters.
     """
 
     def __init__(self, sample: Iterable[tuple[str, str]]):
@@ -48,42 +49,53 @@ class ContextCosts:
         width = self.width = int(seen.sum()) + 1
         grams = {lang: np.concatenate([self._grams(p) for p in parts])
                  for lang, parts in texts.items()}
-        self.row = np.full(width ** 3, -1, np.int32)
+        self.row = np.full(width ** 3, -1, np.int32)  # where each known triple is stored
         for known in grams.values():
-            self.row[known // width] = 0
+            self.row[known // width] = self.row[known % width ** 3] = 0
         triples = np.flatnonzero(self.row == 0)
         self.row[triples] = np.arange(len(triples))
-        self.shorter = np.empty((width ** 3, len(self.langs)), np.float32)
-        self.longer = np.empty((len(triples) * width, len(self.langs)), np.float32)
+        after = {lang: self.row[g // width].astype(np.int64) * width + g % width
+                 for lang, g in grams.items()}
+        self.fours = np.unique(np.concatenate([np.zeros(0, np.int64), *after.values()]))
+        table = lambda rows: np.empty((rows, len(self.langs)), np.float32)
+        self.pair, self.pair_escape = table(width ** 2), table(width ** 2)
+        self.triple, self.triple_escape = table(len(triples)), table(len(triples))
+        self.four = table(len(self.fours))
         for i, lang in enumerate(self.langs):
             # A byte of class 0 stands for any of the bytes never seen.
             chance = np.full(width, 1 / 256)
             chance[0] = max(1, 256 - width + 1) / 256
             for order in range(ORDER):
-                chance = self._blend(grams[lang] % width ** (order + 1), chance, width ** order)
-            self.shorter[:, i] = -np.log2(chance)
+                shorter = chance
+                parents = np.tile(chance.reshape(-1, width), (width if order else 1, 1))
+                chance, escape = self._mix(grams[lang] % width ** (order + 1), parents)
+            self.pair[:, i] = -np.log2(shorter)
+            self.pair_escape[:, i] = -np.log2(escape)
+            self.triple[:, i] = -np.log2(chance[triples])
             parents = chance.reshape(-1, width)[triples % width ** 2]
-            keys = self.row[grams[lang] // width] * width + grams[lang] % width
-            self.longer[:, i] = -np.log2(self._mix(keys, parents))
+            chance, escape = self._mix(after[lang], parents)
+            self.triple_escape[:, i] = -np.log2(escape)
+            self.four[:, i] = -np.log2(chance[self.fours])
 
     def _grams(self, data: bytes) -> np.ndarray:
         """Each byte with the three before it, as one number."""
         c = self.classes[np.frombuffer(data, np.uint8)].astype(np.int64)
         return ((c[:-3] * self.width + c[1:-2]) * self.width + c[2:-1]) * self.width + c[3:]
 
-    def _blend(self, keys: np.ndarray, below: np.ndarray, contexts: int) -> np.ndarray:
-        """Chances one order up: every context's parent is the context without its first byte."""
-        parents = np.tile(below.reshape(-1, self.width),
-                          (contexts // max(1, below.size // self.width), 1))
-        return self._mix(keys, parents)
+    def _mix(self, keys: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chances one order up, and the escape that other bytes pay after each context.
 
-    def _mix(self, keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
+        ``parents`` has the chances that the shorter contexts give, a row for each context. Bytes
+        known after a context leave it by no escape, so the others share all of what it escapes.
+        """
         counts = np.bincount(keys, minlength=parents.size).reshape(parents.shape)
         total = counts.sum(1, keepdims=True)
         kinds = (counts > 0).sum(1, keepdims=True)
+        others = np.where(counts > 0, 0.0, parents).sum(1, keepdims=True)
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
+        escape = escape / np.maximum(others, np.finfo(float).tiny)
         return np.where(counts > 0, counts / np.maximum(total + kinds, 1),
-                        escape * parents).ravel()
+                        escape * parents).ravel(), escape.ravel()
 
     def bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Code length of each text in every language, and the texts' bytes."""
@@ -105,13 +117,20 @@ class ContextCosts:
         return bits, sizes
 
     def _add(self, block: list[bytes], owners: list[int], bits: np.ndarray) -> None:
-        c = self.classes[np.frombuffer(b"".join(block), np.uint8)]
+        c = self.classes[np.frombuffer(b"".join(block), np.uint8)].astype(np.int64)
         width = self.width
         pair = c[1:-2] * width + c[2:-1]
-        row = self.row[c[:-3] * width ** 2 + pair]
-        costs = self.shorter[pair * width + c[3:]]
-        known = np.flatnonzero(row >= 0)
-        costs[known] = self.longer[row[known] * width + c[3:][known]]
+        triple = self.row[pair * width + c[3:]]
+        costs = self.triple[triple]
+        rare = np.flatnonzero(triple < 0)
+        costs[rare] = self.pair_escape[pair[rare]] + self.pair[(c[2:-1] * width + c[3:])[rare]]
+        before = self.row[c[:-3] * width ** 2 + pair]
+        known = np.flatnonzero(before >= 0)
+        keys = before[known].astype(np.int64) * width + c[3:][known]
+        at = np.minimum(np.searchsorted(self.fours, keys), len(self.fours) - 1)
+        seen = self.fours[at] == keys
+        costs[known[seen]] = self.four[at[seen]]
+        costs[known[~seen]] += self.triple_escape[before[known[~seen]]]
         # The costs at places that mix two parts fall between the sums taken here.
         ends = np.cumsum([len(b) for b in block])
         starts = ends - [len(b) for b in block]

@@ -208,10 +208,31 @@ def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return (members.join(loose, "centre", "left_semi")
             .join(sets.select(F.col("doc_id").alias("centre"), grams.alias("held"), own.alias("rest")), "centre")
             .join(sets.select("doc_id", grams.alias("grams")), F.col("a.doc_id") == F.col("doc_id"))
-            .select(F.col("centre").alias("place"), "a", "group", "central",
+            .withColumns({"lost": F.array_except("held", "grams"), "all": F.size("held")})
+            .withColumn("added", F.size("grams") - F.col("all") + F.size("lost"))
+            .select(F.col("centre").alias("place"), "a", "group", "central", "all", "added",
+                    _marks(F.col("lost")).alias("lost"),
                     F.explode(F.slice(differ, F.lit(1), most + 1)).alias("gram")))
 
 
+def _marks(grams: Column) -> Column:
+    """64 bits that n-grams set by their hash: never more bits than there are n-grams."""
+    bit = lambda gram: F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.pmod(gram, F.lit(64)).cast("int"))
+    return F.aggregate(grams, F.lit(0).cast("long"), lambda marks, gram: marks.bitwiseOR(bit(gram)))
+
+
+def _room(percent: int, b: str) -> Column:
+    """Whether two members can link, by what they lost of the centre's n-grams and added to them.
+
+    What either has lost they can't share; the marks of both tell apart most of it.
+    """
+    other = lambda name: F.col(b.format(name))
+    most = (F.col("all") - F.bit_count(F.col("lost").bitwiseOR(other("lost")))
+            + F.least(F.col("added"), other("added")))
+    return (100 + percent) * most >= percent * (F.col("a.n") + F.col("b.n"))
+
+
 def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar sets."""
     entries = _entries(sets, percent)
@@ -236,15 +257,27 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     frequent = members.where(F.col("size") > RARE).drop("key", "size").distinct()
     met = materialize(
         members.where(F.col("size") <= RARE)
-        .select(F.col("key").alias("place"), F.lit(0).cast("long").alias("gram"), "a", "group", "central")
+        .select(F.col("key").alias("place"), F.lit(0).cast("long").alias("gram"), "a", "group", "central",
+                F.col("a.n").alias("all"), F.lit(0).alias("added"), F.lit(0).cast("long").alias("lost"))
         .unionByName(_differences(frequent, sets, percent)))
+    # Here too, members first meet one of them, which joins most of their groups.
+    hubs = (met.groupBy("place", "gram").agg(F.count("*").alias("size"), F.min(F.struct(
+        "a.own", "a.n", "a.doc_id", "group", "lost", "added")).alias("b")).where("size > 1"))
+    near = materialize(_links(met.join(hubs, ["place", "gram"]).where(
+        (F.col("group") != F.col("b.group")) & _possible(percent)
+        & _room(percent, "b.{}")).select(*ids).distinct(), sets, percent))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = materialize(components(known.unionByName(near)))
+    met = materialize(met.join(groups, F.col("a.doc_id") == F.col("node"), "left")
+                      .withColumn("group", F.coalesce("component", "group")).drop("node", "component"))
     # Members outside their centre's group meet all members of other groups but the centre.
     others = met.select("place", "gram", F.col("a").alias("b"), F.col("group").alias("group_b"),
-                        F.col("central").alias("central_b"))
+                        F.col("central").alias("central_b"), F.col("lost").alias("lost_b"),
+                        F.col("added").alias("added_b"))
     second = (met.where("not central").drop("central").join(others, ["place", "gram"])
               .where((F.col("group") != F.col("group_b"))
                      & (F.col("central_b") | (F.col("a.doc_id") < F.col("b.doc_id")))
-                     & _possible(percent)).select(*ids).distinct())
+                     & _possible(percent) & _room(percent, "{}_b")).select(*ids).distinct())
     return (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             .unionByName(_links(second, sets, percent)))
 

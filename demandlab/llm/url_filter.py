@@ -6,8 +6,10 @@ the longest fitting rule decides. The urls that rules decide are the labels of t
 For every host, urls form a tree of path segments. Segments that look like identifiers
 (numbers, dates, long hexadecimal strings) become wildcards. Then, level by level, branches
 whose share of blocked labels doesn't differ significantly from that of all branches beside
-them merge into one wildcard; branches that differ keep their own name. A template is rejected
-when its blocked share, smoothed towards the share of all labels, reaches ``purity``.
+them merge into one wildcard; branches that differ keep their own name. Branches without labels join
+the wildcard too. A template is rejected when its blocked share, smoothed towards the share of
+all labels, reaches ``purity``. Every url of a branch without labels counts as half blocked there,
+so a few unknown urls among many blocked ones are blocked and a mostly unknown host is spared.
 
 Urls that are null or have no ``://`` have an empty host and path, fit no rule and are allowed.
 """
@@ -66,11 +68,11 @@ def _merged(nodes: DataFrame, level: int, significance: float) -> DataFrame:
     own = (branches.join(around, above)
            .where(F.abs(F.col("b") / F.col("l") - share) > significance * spread)
            .select(*above, here, F.lit(True).alias("own")))
-    name = (F.when(F.col(here) == "", "").when(F.col("labelled_branch") & F.col("own").isNull(), "*")
-            .otherwise(F.col(here)))
+    name = F.when((F.col(here) != "") & F.col("own").isNull(), "*").otherwise(F.col(here))
+    unknown = F.when((F.col(here) != "") & F.col("labelled_branch").isNull(), F.col("urls"))
     known = branches.select(*above, here, F.lit(True).alias("labelled_branch"))
     return (nodes.join(known, [*above, here], "left").join(own, [*above, here], "left")
-            .withColumn("labelled_branch", F.coalesce("labelled_branch", F.lit(False)))
+            .withColumn("unknown", F.coalesce(unknown, "unknown"))
             .withColumn(here, name).drop("own", "labelled_branch"))
 
 
@@ -89,17 +91,19 @@ def judge_urls(pages: DataFrame, rules=RULES, purity: float = 0.8, smoothing: fl
                           .otherwise(F.col(LEVELS[-1]))).drop("segments"))
     block = F.when(F.col("decided.verdict") == "block", 1).otherwise(0)
     nodes = (shapes.groupBy("host", *LEVELS)
-             .agg(F.count("decided").alias("labelled"), F.sum(block).alias("blocked"))
+             .agg(F.count("decided").alias("labelled"), F.sum(block).alias("blocked"),
+                  F.count("*").alias("urls"), F.lit(0).cast("long").alias("unknown"))
              .withColumns({f"old_{s}": F.col(s) for s in LEVELS}))
     # Every level reads the nodes several times, so they are stored in between.
     nodes = reduce(lambda n, level: materialize(_merged(n, level, significance)),
                    range(len(LEVELS)), materialize(nodes))
     templates = (nodes.groupBy("host", *LEVELS)
-                 .agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b")))
+                 .agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"),
+                      F.sum("unknown").alias("u")))
     total = nodes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("share"))
     rejected = (templates.where("l > 0").crossJoin(F.broadcast(total))  # one row
-                .where((F.col("b") + smoothing * F.col("share")) / (F.col("l") + smoothing)
-                       >= purity).select("host", *LEVELS))
+                .where((F.col("b") + smoothing * F.col("share") + F.col("u") / 2)
+                       / (F.col("l") + smoothing + F.col("u")) >= purity).select("host", *LEVELS))
     names = {f"old_{s}": s for s in LEVELS}
     shapes_rejected = (nodes.join(rejected, ["host", *LEVELS], "left_semi")
                        .select("host", *(F.col(old).alias(s) for old, s in names.items()),

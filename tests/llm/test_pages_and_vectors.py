@@ -70,6 +70,19 @@ def test_rules_decide_first_and_templates_the_rest(spark):
     assert by_template == {"deal": "block", "help": "allow"}
 
 
+def test_templates_reach_urls_without_labels(spark):
+    """Few unknown urls among blocked ones are blocked; a host that is mostly unknown is spared."""
+    urls = [f"http://example.com/de/page/{i}" for i in range(200)] + [
+        f"http://example.com/extra/page/{i}" for i in range(3)]
+    urls += [f"http://www.example.com/{'de' if i % 10 == 0 else 'en'}/{i}" for i in range(200)]
+    urls += [f"http://o.org/fr/{i}" for i in range(60)]
+    pages = spark.createDataFrame([(i, u, "", "") for i, u in enumerate(urls)], PAGES)
+    free = judge_urls(pages).where("rule is null")
+    got = {(r.host, r.verdict) for r in free.select("host", "verdict").distinct().collect()}
+    assert got == {("example.com", "block"), ("www.example.com", "allow")}
+    assert judge_urls(pages.where("page_id < 0")).count() == 0
+
+
 def test_neighbours_have_exact_distances_and_high_recall(spark):
     draw = np.random.default_rng(0)
     rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(600, 20)))]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -43,6 +44,26 @@ def test_secrets_by_kind_and_checksum(spark):
     assert masked[0].t is None and masked[2].t == "é [secret]' x"
 
 
+def test_secrets_equal_plain_expressions(spark):
+    """Made-up assignments and keys, whole and broken, against one expression for each kind."""
+    kinds = {"assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+             "access": r"(AKIA[A-Z0-9]+)", "hex": r"([0-9a-f]+)"}
+    least = {"assign": 8, "access": 16, "hex": 32}
+    draw = random.Random(11)
+    bits = ["password", "Token", "API_KEY", "apikey", "secret", '"', "'", " ", "=", ":", "AKIA", "é", "ſecret",
+            "ABCD1234", "deadbeef", "0123456789abcdef", "x", "\n", "/+_.-", "toKen=", "-"]
+    texts = ["".join(draw.choices(bits, k=draw.randint(1, 40))) for _ in range(1500)]
+    rows = {r.doc_id: r for r in secret_scan.secret_report(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        found = []
+        for place, (kind, pattern) in enumerate(kinds.items()):
+            found += [(m.start(), place, f"{kind}:{m.start()}:{m.end()}")
+                      for m in re.finditer(pattern, text, re.ASCII) if len(m[1]) >= least[kind]]
+        listed = ",".join(f[2] for f in sorted(found))
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), text
+        assert [rows[i][f"n_{k}"] for k in kinds] == [listed.count(k) for k in kinds]
+
+
 def test_encoding_equals_the_vocabularys_own_library(spark):
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"],
                                              byte_bpe.VOCABULARY_FILE))
@@ -93,11 +114,26 @@ def test_language_by_code_length(spark):
 
 
 def test_every_context_spreads_one_unit_of_chance():
-    model = language_id.ContextCosts([("a", "abracadabra"), ("b", "banana")])
-    bytes_of_class = np.ones(model.width)
-    bytes_of_class[0] = 256 - model.width + 1
-    shares = np.exp2(-model.shorter[:, 0].reshape(-1, model.width).astype(float)) * bytes_of_class
-    assert (shares.sum(1) > 0.5).all()
+    model = language_id.ContextCosts([("a", "abracadabra"), ("b", "banana band")])
+
+    def bits(data):
+        found = np.zeros((1, 2))
+        model._add([b"\n\n\n" + data], [0], found)
+        return found[0]
+
+    each_class = [bytes([np.flatnonzero(model.classes == c)[0]]) for c in range(model.width)]
+    for context in (b"x", b"a", b"ab", b"bra", b"ana", b"dxa", b"xyz", b"a\xff\x00"):
+        chances = sum(np.exp2(bits(context) - bits(context + byte)) for byte in each_class)
+        assert chances == pytest.approx([1.0, 1.0], abs=1e-5)
+
+
+def test_many_scripts_need_little_memory():
+    draw = random.Random(4)
+    starts = (0x61, 0x3B1, 0x430, 0x561, 0x5D0, 0x627, 0x905, 0x985, 0xE01, 0x10D0, 0x1200, 0x3042, 0xAC00)
+    text = lambda start: " ".join("".join(chr(start + draw.randrange(26)) for _ in range(5)) for _ in range(800))
+    model = language_id.ContextCosts([(f"l{s}", text(s)) for s in starts for _ in range(10)])
+    assert sum(v.nbytes for v in vars(model).values() if isinstance(v, np.ndarray)) < 100e6
+    assert [model.langs[i] for i in model.bits([text(s) for s in starts])[0].argmin(1)] == [f"l{s}" for s in starts]
 
 
 def test_licence_phrases_and_notices(spark):
@@ -110,6 +146,23 @@ def test_licence_phrases_and_notices(spark):
     assert rows[4].base_labels == "" and rows[0].first_word is None
 
 
+def test_license_phrases_equal_a_plain_search(spark):
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    draw = random.Random(12)
+    texts = [draw.choice([" ", ", ", "-"]).join(draw.choices(
+        [*phrases, "Under", "the", "MIT", "License", "apache", "version", "2", "cc", "by", "é", "CC BY"],
+        k=draw.randint(0, 25))) for _ in range(600)]
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+        found = [(at, label) for phrase, label in phrases.items() for at in range(len(words))
+                 if words[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in found]
+        assert (rows[i].n_words, rows[i].n_base) == (len(words), len(found))
+        assert (rows[i].first_word, rows[i].last_word) == (min(starts, default=None), max(starts, default=None))
+        assert rows[i].base_labels == ",".join(sorted({label for _, label in found}))
+
+
 def test_every_block_that_holds_a_notice_is_found():
     notice, label = license_scan.NOTICES[2]
     size = len(notice.split())
@@ -127,7 +180,7 @@ def test_leaks_are_found_in_long_documents(spark):
     changed[30] = "other"
     texts = [None, "", " ".join(long), " ".join(long[:2500] + changed + long[2500:]),
              f"x {items[0].upper()}! y", items[1][: len(items[1]) // 2]]
-    bench = spark.createDataFrame([*items.items(), (9, None), (10, "")], "item_id long, text string")
+    bench = spark.createDataFrame([*items.items(), (9, None), (10, ""), (11, "x"), (12, long[7])], "item_id long, text string")
     docs = documents(spark, texts)
     for block in (8_000_000, 1):  # one pass, and one for each item
         found = find_leaks(docs, bench, block_bytes=block).collect()
