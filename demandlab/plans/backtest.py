@@ -24,10 +24,7 @@ def forecast_origins(days: list[dt.date], count: int = ORIGINS,
     known, found = sorted(days), []
     if not known:
         return []
-    end = known[-1].replace(day=1) - dt.timedelta(days=1)
-    following = (known[-1] + dt.timedelta(days=1))
-    if following.day == 1:
-        end = known[-1]
+    end = known[-1].replace(day=1) - dt.timedelta(days=1)  # the horizon rules out the last day
     while end >= known[0] and len(found) < count:
         last = end + dt.timedelta(days=horizon)
         if last <= known[-1] and any(end < day <= last for day in known):

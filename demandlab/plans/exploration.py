@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ SERIES_VIEWS = {
 }
 
 
-def refresh_views(spark: SparkSession, ridership: DataFrame, output_dir: str) -> DataFrame:
+def refresh_views(spark: SparkSession, ridership: DataFrame, output_dir: str,
+                  at_once: int = 4) -> DataFrame:
     """Store the clean panel (partitioned by year) and every view below ``output_dir``.
 
     The raw deliveries are scanned and cleaned once; each view then reads the
@@ -46,20 +49,19 @@ def refresh_views(spark: SparkSession, ridership: DataFrame, output_dir: str) ->
     panel = clean_panel(ridership).repartitionByRange("fecha")
     panel.write.mode("overwrite").partitionBy("anio").parquet(panel_path)
     panel = spark.read.parquet(panel_path)
-    stored = [("clean_panel", panel_path)]
-    for name, view in VIEWS.items():
-        path = f"{output_dir}/{name}"
-        view(panel).write.mode("overwrite").parquet(path)
-        stored.append((name, path))
-    series = spark.read.parquet(f"{output_dir}/municipio_series")
-    for name, view in SERIES_VIEWS.items():
-        path = f"{output_dir}/{name}"
-        view(series).write.mode("overwrite").parquet(path)
-        stored.append((name, path))
-    # Pick-lists also offer names that occur only in rows left out of the panel.
-    options = f"{output_dir}/distinct_options"
-    explore.distinct_options(ridership).write.mode("overwrite").parquet(options)
-    stored.append(("distinct_options", options))
+
+    def store(name: str, view: DataFrame) -> tuple[str, str]:
+        view.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        return name, f"{output_dir}/{name}"
+
+    # Views are small next to the panel: side by side they keep the cluster busy.
+    with ThreadPoolExecutor(at_once) as pool:
+        tasks = [pool.submit(store, name, view(panel)) for name, view in VIEWS.items()]
+        # Pick-lists also offer names that occur only in rows left out of the panel.
+        tasks.append(pool.submit(lambda: store("distinct_options", explore.distinct_options(ridership))))
+        stored = [("clean_panel", panel_path), *[task.result() for task in tasks]]
+        series = spark.read.parquet(f"{output_dir}/municipio_series")
+        stored += pool.map(lambda item: store(item[0], item[1](series)), SERIES_VIEWS.items())
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("view"), "rows", F.lit(path).alias("path"))
              for name, path in stored]

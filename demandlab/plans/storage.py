@@ -17,13 +17,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created itself."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     """True when ``path`` holds at least one ``column=value`` partition folder."""
     fs, hpath = _fs_path(spark, f"{path}/{column}=*")

@@ -132,6 +132,14 @@ def test_fit_diagnosis_thresholds(spark):
         "severe_overfit", "moderate_overfit", "balanced", "slight_underfit", "severe_underfit"]
 
 
+@pytest.mark.parametrize("name", [training.FOREST, training.BOOSTING])
+def test_trees_beat_the_train_mean_on_later_days(bundle, name):
+    rows = bundle.predictions(name).where("split = 'valid'").withColumn("mean", F.lit(bundle.train_mean()))
+    error = lambda guess: F.sqrt(F.avg((F.col("cantidad") - F.col(guess)) ** 2))
+    model, mean = rows.agg(error("prediccion"), error("mean")).first()
+    assert model < 0.9 * mean
+
+
 def test_boosting_stops_after_its_patience(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x)], float(x > 0) + rng.normal() / 4) for i, x in enumerate(rng.normal(size=400))]

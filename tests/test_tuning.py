@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from demandlab.plans import tuning
@@ -69,3 +70,15 @@ def test_verdicts_follow_measures(spark):
     assert r.gain_pct == pytest.approx(100 * 50 / 1200)
     assert r.fit_gap == pytest.approx(-250.0) and r.fit_verdict == "overfit"
     assert r.consistency_gap == pytest.approx(350.0) and r.consistency_verdict == "good"
+
+
+def test_folds_are_scored_and_ranked(spark):
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), [float(i % 7)], float(i % 7 > 3) * 100) for i in range(240)]
+    train = spark.createDataFrame(rows, "fecha date, x array<double>, label double").select(
+        "fecha", array_to_vector("x").alias("v"), "label")
+    base = {"n_estimators": 5, "max_depth": 4, "min_samples_leaf": 2, "min_samples_split": 5, "max_features": 1.0,
+            "max_samples": 0.9, "max_leaf_nodes": 50, "min_impurity_decrease": 0.0}
+    flat = base | {"max_depth": 1, "min_samples_leaf": 150, "max_leaf_nodes": None}  # can't split a fold
+    got = tuning.cross_validate(train, [flat, base]).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == [1, 2] and got[0].cv_rmse < 10 < 40 < got[1].cv_rmse
+    assert '"not_applied": ["max_leaf_nodes"]' in got[0].setting and "not_applied" not in got[1].setting
