@@ -133,7 +133,8 @@ def test_fit_diagnosis_thresholds(spark):
 
 
 @pytest.mark.parametrize("name", [training.FOREST, training.BOOSTING])
-def test_trees_beat_the_train_mean_on_later_days(bundle, name):
+def test_trees_beat_the_train_mean_on_later_days(spark, mid_dir, name):
+    bundle = jobs.bundle(spark, mid_dir)  # in the smallest table one outlier outweighs all else
     rows = bundle.predictions(name).where("split = 'valid'").withColumn("mean", F.lit(bundle.train_mean()))
     error = lambda guess: F.sqrt(F.avg((F.col("cantidad") - F.col(guess)) ** 2))
     model, mean = rows.agg(error("prediccion"), error("mean")).first()
