@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one existing file, not a folder."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     """True when ``path`` holds at least one ``column=value`` partition folder."""
     fs, hpath = _fs_path(spark, f"{path}/{column}=*")

@@ -13,12 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.plans.panel_store import merge_into_panel, refresh_line_daily_totals
+from demandlab.plans.storage import is_file
 from demandlab.sources.tables import RIDERSHIP_SCHEMA
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                     fmt: str = "parquet") -> DataFrame:
-    """A streaming DataFrame over ``source``, a folder of delivered files or a single one."""
+    """A streaming DataFrame over ``source``, a folder of delivered files or a single one.
+
+    Spark takes the path of a stream for a folder unless it is a pattern, so a single file is
+    named by a pattern that fits it alone.
+    """
+    if is_file(spark, source):
+        source = f"{source[:-1]}[{source[-1]}]"
     reader = spark.readStream.schema(RIDERSHIP_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

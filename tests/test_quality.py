@@ -246,6 +246,16 @@ def test_streams_read_folders_of_files_and_go_on(spark, tmp_path):
     assert sorted((str(r.fecha), r.cantidad) for r in panel) == [("2024-01-01", None), ("2024-02-01", 4)]
 
 
+def test_streams_read_a_single_file(spark, tmp_path):
+    _deliver(spark, str(tmp_path / "made"), ("2024-01-01", 10, "2024-01-02"), ("2024-01-01", 12, "2024-01-05"))
+    (part,) = (tmp_path / "made/ridership.parquet").glob("part-*.parquet")
+    (tmp_path / "ridership.parquet").write_bytes(part.read_bytes())
+    panel = jobs.stream_daily_counts(spark, str(tmp_path)).collect()
+    assert [(str(r.fecha), r.cantidad) for r in panel] == [("2024-01-01", 12)]
+    totals = jobs.stream_line_daily_totals(spark, str(tmp_path)).collect()
+    assert [(str(r.fecha), r.total) for r in totals] == [("2024-01-01", 12)]
+
+
 def test_a_merge_that_fails_leaves_the_panel_whole(spark, tmp_path, monkeypatch):
     folder, store = str(tmp_path), str(tmp_path / "store")
     _deliver(spark, folder, ("2024-01-01", 10, "2024-01-02"))
