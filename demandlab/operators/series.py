@@ -51,21 +51,31 @@ def series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str =
     """``lag_k``, ``has_lag_k`` and ``roll_n`` of every row, in the order of its series.
 
     ``lag_k`` is the target k rows earlier and ``has_lag_k`` is 1 when that is missing; ``roll_n``
-    is the mean target of up to n earlier rows. Identical rows are counted before the shuffle and
-    enter the window at most as often as it looks back. Further copies see nothing but their own
-    value, so they skip the window and are spread over tasks: a row delivered a million times
-    costs its series no more than one delivered 28 times.
+    is the mean target of up to n earlier rows. Rows are shuffled once, by series.
+
+    Only a series of more than ``copy_block`` rows, more than a calendar can fill, has its identical
+    rows counted first. They enter the window at most as often as it looks back. Further copies see
+    nothing but their own value, so they skip the window and are spread over tasks: a row delivered
+    a million times costs its series no more than one delivered 28 times.
     """
     depth = max([*lags, *windows])
+    df = df.withColumns({c: F.col(c) + F.lit(0.0) for c, kind in df.dtypes if kind == "double"})  # no -0.0
     cols = df.columns
     value = F.col(target).cast("double")
     w = series_window(keys, target, cols)
     past = {f"lag_{k}": F.lag(value, k).over(w) for k in lags}
     past.update({f"roll_{n}": F.avg(value).over(w.rowsBetween(-n, -1)) for n in windows})
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    seen = [*cols, *[c.alias(name) for name, c in past.items()]]
+    # At most one series for every ``copy_block`` rows.
+    crowded = F.broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                          .where(F.col("_rows") > copy_block).select(*keys))
+    usual = df.join(crowded, list(keys), "left_anti").select(*seen)
+
+    counted = (df.join(crowded, list(keys), "left_semi")
+               .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     near = (counted.withColumn("_copy", F.explode(F.sequence(
         F.lit(1), F.least("_copies", F.lit(depth)).cast("int"))))
-        .select(*cols, *[c.alias(name) for name, c in past.items()]))
+        .select(*seen))
 
     rest = F.col("_copies") - depth
     blocks = F.ceil(rest / copy_block).cast("int")
@@ -75,7 +85,7 @@ def series_features(df: DataFrame, lags=DEFAULT_LAGS, windows=(), target: str =
            .select(*cols, F.explode(F.sequence(F.lit(1), F.least(
                F.lit(copy_block), F.col("_rest") - (F.col("_block") - 1) * copy_block))).alias("_copy"))
            .select(*cols, *[value.alias(name) for name in past]))
-    return near.unionByName(far).withColumns(
+    return usual.unionByName(near).unionByName(far).withColumns(
         {f"has_lag_{k}": F.col(f"lag_{k}").isNull().cast("int") for k in lags})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -181,3 +182,17 @@ def test_heavily_repeated_rows_keep_exact_lags(spark):
     safe = series.series_features(df, series.DEFAULT_LAGS, series.DEFAULT_WINDOWS, copy_block=4)
     assert safe.count() == df.count()
     assert _sorted_rows(plain, cols) == _sorted_rows(safe, cols)
+
+
+def test_usual_series_are_shuffled_by_series_alone(spark, odd_dir):
+    out = series.series_features(series.keyed_rows(jobs.clean(spark, odd_dir)))
+    out.collect()
+    ran = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", ran)
+    assert keys and all(len(found.split(", ")) == 2 for found in keys)
+
+
+def test_series_features_know_one_zero(spark):
+    rows = spark.sql("select 'L' linea, 'm' municipio, date'2024-01-01' fecha, timestamp'2024-01-02' recibido_en, "
+                     "'b' lote, 1L cantidad, -double(0) tmin")
+    assert str(series.series_features(rows).first().tmin) == "0.0"
