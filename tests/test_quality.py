@@ -273,3 +273,9 @@ def test_a_merge_that_fails_leaves_the_panel_whole(spark, tmp_path, monkeypatch)
     assert [r.cantidad for r in panel_store.read_panel(spark, store).collect()] == [12]
     panel_store.compact_panel(spark, store, str(tmp_path / "compact"))
     assert [r.cantidad for r in panel_store.read_panel(spark, str(tmp_path / "compact")).collect()] == [12]
+
+
+def test_winners_travel_once_through_the_shuffle(spark, odd_dir):
+    panel = merge.current_panel(ridership(spark, odd_dir))
+    plan = panel._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_max(" in plan and "partial_max_by(" not in plan  # which would carry row and order
