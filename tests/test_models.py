@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from demandlab.functions.metrics import regression_metric_columns
 from demandlab.jobs import models as jobs
 from demandlab.models.least_squares import LeastSquaresModel, fit_least_squares
+from demandlab.models import trees
 from demandlab.models.trees import boost_until_flat
 from demandlab.plans import training
 
@@ -141,6 +142,22 @@ def test_trees_beat_the_train_mean_on_later_days(spark, mid_dir, name):
     assert model < 0.9 * mean
 
 
+def test_trees_tell_thousands_of_categories_apart_with_default_bins(spark):
+    count = 3000  # more than the bins that a feature has
+    rows = spark.range(count).select(
+        F.col("id").cast("string").alias("category"), F.array(F.lit(1.0)).alias("xnum"), F.col("id").alias("row"))
+    places = rows.select("category", F.col("row").alias("place"))
+    found = trees.vectors(rows, places, "category").select(vector_to_array("v").alias("v")).collect()
+    told = [tuple(r.v) for r in found]
+    assert len(set(told)) == count
+    assert all(len(set(values)) <= trees.BINS for values in zip(*told, strict=True))
+    assert sorted(told) == [tuple(r.v) for r in trees.vectors(rows, places, "category").orderBy("row").select(
+        vector_to_array("v").alias("v")).collect()]  # the coarsest part comes first
+    unseen = spark.createDataFrame([("new", [1.0]), (None, [1.0])], "category string, xnum array<double>")
+    assert len({tuple(r.v) for r in trees.vectors(unseen, places, "category").select(
+        vector_to_array("v").alias("v")).collect()} - set(told)) == 0
+
+
 def test_boosting_stops_after_its_patience(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x)], float(x > 0) + rng.normal() / 4) for i, x in enumerate(rng.normal(size=400))]
