@@ -2,9 +2,9 @@
 
 Every batch is added as a folder of its own, partitioned by service month; nothing is ever
 rewritten, so a job that stops half-way loses nothing and readers never see a month missing.
-The latest-delivery-wins rule is applied when the panel is read. As it gives the same panel
-whatever is delivered twice or in another order, a batch may simply be added again after a
-failure. ``compact_panel`` writes the winners to a fresh store when batches have become many.
+The latest-delivery-wins rule is applied to each batch, and between batches when the panel is
+read. As it gives the same panel whatever is delivered twice or in another order, a batch may
+simply be added again after a failure. ``compact_panel`` writes the winners to a fresh store when batches have become many.
 Rows with an unparseable date or a missing key go to a quarantine folder with the reason.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,26 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, store_path: str, months: list[str] | None = None) -> DataFrame:
-    """The stored current panel: the winners of all batches, of the given service months only."""
+    """The stored current panel: the winners of all batches, of the given service months only.
+
+    A month that came in one batch holds its winners already, so it is read without a shuffle.
+    """
     rows = spark.read.schema(_STORED).parquet(store_path)
+    shared = _shared_months(rows)
     if months is not None:
         rows = rows.where(F.col(MONTH_COLUMN).isin(months))
-    return latest_per_key(rows.select(*PANEL_COLUMNS))
+    if not shared:
+        return rows.select(*PANEL_COLUMNS)
+    several = F.col(MONTH_COLUMN).isin(shared)
+    return (rows.where(~several).select(*PANEL_COLUMNS)
+            .unionByName(latest_per_key(rows.where(several).select(*PANEL_COLUMNS))))
+
+
+def _shared_months(stored: DataFrame) -> list[str]:
+    """Service months that more than one batch of the store holds, by the folders it reads."""
+    folders = {tuple(file.split("/")[-3:-1]) for file in stored.inputFiles()}
+    batches = Counter(month.removeprefix(f"{MONTH_COLUMN}=") for _, month in folders)
+    return sorted(month for month, count in batches.items() if count > 1)
 
 
 def read_quarantine(spark: SparkSession, store_path: str) -> DataFrame:
@@ -45,10 +61,9 @@ def read_quarantine(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def _add(winners: DataFrame, store_path: str) -> str:
-    """Store winners as one more batch, a large month split over several tasks."""
+    """Store winners as one more batch, from the tasks that hold them."""
     path = f"{store_path}/batch={uuid.uuid4().hex}"
-    (_with_month(winners).repartitionByRange(MONTH_COLUMN, "linea", "municipio")
-     .write.partitionBy(MONTH_COLUMN).parquet(path))
+    _with_month(winners).write.partitionBy(MONTH_COLUMN).parquet(path)
     return path
 
 
@@ -62,8 +77,9 @@ def merge_into_panel(spark: SparkSession, delivered: DataFrame, store_path: str)
 
 
 def compact_panel(spark: SparkSession, store_path: str, new_store_path: str) -> None:
-    """Write the current panel as the single batch of a new store."""
-    _add(read_panel(spark, store_path), new_store_path)
+    """Write the current panel as the single batch of a new store, each month in few files."""
+    month = F.date_format("fecha", "yyyy-MM")
+    _add(read_panel(spark, store_path).repartitionByRange(month, "linea", "municipio"), new_store_path)
 
 
 def refresh_line_daily_totals(spark: SparkSession, store_path: str, totals_path: str,

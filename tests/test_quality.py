@@ -279,3 +279,19 @@ def test_winners_travel_once_through_the_shuffle(spark, odd_dir):
     panel = merge.current_panel(ridership(spark, odd_dir))
     plan = panel._jdf.queryExecution().sparkPlan().toString()
     assert "partial_max(" in plan and "partial_max_by(" not in plan  # which would carry row and order
+
+
+def test_months_of_one_batch_are_read_without_a_shuffle(spark, tmp_path):
+    def delivered(day, count, received):
+        return spark.sql(f"""select '{day}' fecha, 'E' empresa, 'L' linea, 'm' municipio, 'P' provincia,
+            'bus' tipo_transporte, {count}L cantidad, 20D tmax, 10D tmin, 0D precip, 5D viento, 0 is_feriado,
+            string(null) tipo_feriado, string(null) nombre_feriado, timestamp'{received}' recibido_en, 'b' lote""")
+    store = str(tmp_path / "panel")
+    panel_store.merge_into_panel(spark, delivered("2024-01-05", 1, "2024-01-06").unionByName(
+        delivered("2024-02-05", 2, "2024-02-06")), store)
+    single = panel_store.read_panel(spark, store)
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
+    panel_store.merge_into_panel(spark, delivered("2024-02-05", 3, "2024-02-09"), store)
+    counts = lambda months=None: sorted(r.cantidad for r in panel_store.read_panel(spark, store, months).collect())
+    assert counts() == [1, 3]
+    assert counts(["2024-01"]) == [1] and counts(["2024-02"]) == [3]
