@@ -12,10 +12,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
 from demandlab.llm import byte_bpe, language_id, license_scan, secret_scan, toxicity
 from demandlab.llm.decontamination import drop_leaked, find_leaks
@@ -247,3 +249,17 @@ def test_folds_follow_the_checksum_of_the_id(spark):
     rows = toxicity.score_toxicity(documents(spark, ["a b"] * 20),
                                    spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows.collect())
+
+
+def test_corpus_stages_get_whole_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("int")
+    def rows_at_once(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    stage = lambda spark, docs, data_dir: docs.withColumn("at_once", rows_at_once("text"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", stage)])
+    (spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text")).coalesce(1)
+     .write.parquet(str(tmp_path / "documents.parquet")))
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.max("at_once")).first()[0] == 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
