@@ -11,6 +11,7 @@ from demandlab.functions.metrics import regression_metric_columns
 from demandlab.jobs import models as jobs
 from demandlab.models.least_squares import LeastSquaresModel, fit_least_squares
 from demandlab.models import trees
+from demandlab.models.boosting import BoostedTrees, boost
 from demandlab.models.trees import boost_until_flat
 from demandlab.plans import training
 
@@ -175,6 +176,37 @@ def test_boosting_stops_after_its_patience(spark):
     assert error(model) < 0.8 * error(mean)
 
 
+def test_a_boosting_round_runs_one_job_for_each_tree_level(spark):
+    rows = (spark.range(500).select(F.col("id").alias("row_id"), (F.col("id") % 97).cast("double").alias("label"))
+            .withColumn("v", array_to_vector(F.array("label", F.rand(3)))).cache())
+    rows.count()
+
+    def jobs_of(rounds: int) -> int:
+        group = f"boosting with {rounds} rounds"
+        spark.sparkContext.setJobGroup(group, group)
+        boost_until_flat(rows, rows, rounds=rounds, depth=3)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert jobs_of(6) - jobs_of(2) <= 4 * 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_boosted_trees_find_exact_splits_and_are_saved(spark, tmp_path):
+    cells = {(0.0, 0.0): 1.0, (0.0, 1.0): 4.0, (1.0, 0.0): 20.0, (1.0, 1.0): 30.0}
+    rows = [(i, list(x), cells[x]) for i, x in enumerate(list(cells) * 5)]
+    df = (spark.createDataFrame(rows, "row_id long, x array<double>, label double")
+          .select("row_id", array_to_vector("x").alias("v"), "label"))
+    model, _ = boost(df, None, rounds=1, patience=1, rate=1.0, depth=4, least=2, share=1.0, seed=1, stored_every=9)
+    model.save(spark, str(tmp_path / "model"))
+    for found in (model, BoostedTrees.load(spark, str(tmp_path / "model"))):
+        assert all(r.prediccion == pytest.approx(r.label) for r in found.transform(df).collect())
+    # With 11 rows or more on each side no split is left, and every row gets the mean.
+    flat, _ = boost(df, None, rounds=1, patience=1, rate=1.0, depth=4, least=11, share=1.0, seed=1, stored_every=9)
+    assert {round(r.prediccion, 9) for r in flat.transform(df).collect()} == {13.75}
+
+
 def test_ranking_of_equal_and_unknown_errors(spark):
     rows = [("b", "valid", 2.0), ("a", "valid", 2.0), ("nan", "valid", float("nan")),
             ("none", "valid", None), ("best", "valid", 1.0), ("best", "train", 9.0)]
