@@ -193,6 +193,19 @@ def test_a_boosting_round_runs_one_job_for_each_tree_level(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_gradient_boosting_runs_one_job_for_each_tree_level(spark):
+    rows = (spark.range(300).select(F.col("id").alias("row_id"), (F.col("id") % 97).cast("double").alias("label"))
+            .withColumn("v", array_to_vector(F.array("label", F.rand(3)))).cache())
+    rows.count()
+    spark.sparkContext.setJobGroup("gradient boosting", "gradient boosting")
+    try:
+        model = trees.gradient_boosting(rows)
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("gradient boosting"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.getNumTrees == 101 and jobs_run <= 100 * 3 + 10  # 10: packing the rows
+
+
 def test_boosted_trees_find_exact_splits_and_are_saved(spark, tmp_path):
     cells = {(0.0, 0.0): 1.0, (0.0, 1.0): 4.0, (1.0, 0.0): 20.0, (1.0, 1.0): 30.0}
     rows = [(i, list(x), cells[x]) for i, x in enumerate(list(cells) * 5)]
