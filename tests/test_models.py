@@ -12,6 +12,7 @@ from demandlab.jobs import models as jobs
 from demandlab.models.least_squares import LeastSquaresModel, fit_least_squares
 from demandlab.models import trees
 from demandlab.models.boosting import BoostedTrees, boost
+from demandlab.models.forest import copies, grow_forest
 from demandlab.models.trees import boost_until_flat
 from demandlab.plans import training
 
@@ -206,6 +207,36 @@ def test_gradient_boosting_runs_one_job_for_each_tree_level(spark):
     assert model.getNumTrees == 101 and jobs_run <= 100 * 3 + 10  # 10: packing the rows
 
 
+def test_forests_grow_all_trees_together_and_split_nodes_of_enough_rows(spark, tmp_path):
+    df = (spark.range(400).select(F.col("id").alias("row_id"), (F.col("id") % 20).cast("double").alias("x"))
+          .select("row_id", array_to_vector(F.array("x")).alias("v"), (100 * (F.col("x") == 0).cast("double")).alias("label"))
+          .cache())
+    df.count()
+
+    def fit(least_whole: int):
+        spark.sparkContext.setJobGroup(f"forest {least_whole}", "forest")
+        try:
+            return (grow_forest(df, count=50, depth=6, least_whole=least_whole, seed=1),
+                    len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest {least_whole}")))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    model, jobs_run = fit(10)
+    assert len(model.trees) == 50 and jobs_run <= 6 + 10  # one for each level; 10: packing the rows
+    model.save(spark, str(tmp_path / "forest"))
+    for found in (model, BoostedTrees.load(spark, str(tmp_path / "forest"))):
+        assert all(r.prediccion == pytest.approx(r.label) for r in found.transform(df).collect())
+    # No sample holds 1000 rows, so no node is split and every row gets the mean of the samples' means.
+    flat = {round(r.prediccion, 9) for r in fit(1000)[0].transform(df).collect()}
+    assert len(flat) == 1 and flat.pop() == pytest.approx(5.0, abs=0.6)
+
+
+def test_bootstrap_samples_repeat_rows_as_drawing_with_replacement_does():
+    drawn = copies(np.arange(100_000, dtype=np.uint64), 7)
+    assert [np.mean(drawn == k) for k in range(3)] == pytest.approx([0.368, 0.368, 0.184], abs=0.01)
+    assert (drawn == copies(np.arange(100_000, dtype=np.uint64), 7)).all()
+
+
 def test_boosted_trees_find_exact_splits_and_are_saved(spark, tmp_path):
     cells = {(0.0, 0.0): 1.0, (0.0, 1.0): 4.0, (1.0, 0.0): 20.0, (1.0, 1.0): 30.0}
     rows = [(i, list(x), cells[x]) for i, x in enumerate(list(cells) * 5)]
