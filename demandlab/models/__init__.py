@@ -1 +1 @@
-"""Regression models: exact least squares and MLlib tree ensembles."""
+"""Regression models: exact least squares and tree ensembles."""
